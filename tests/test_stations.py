@@ -20,6 +20,13 @@ CASES = [
     ("station_latest_level", stations.station_latest_level, stations_sql.STATION_LATEST_LEVEL_SQL),
     ("station_directory", stations.station_directory, stations_sql.STATION_DIRECTORY_SQL),
     ("station_flow_state", stations.station_flow_state, stations_sql.STATION_FLOW_STATE_SQL),
+    ("station_hourly_flow", stations.station_hourly_flow, stations_sql.STATION_HOURLY_FLOW_SQL),
+    ("station_daily_top_rentals", stations.station_daily_top_rentals, stations_sql.STATION_DAILY_TOP_RENTALS_SQL),
+    ("station_net_imbalance", stations.station_net_imbalance, stations_sql.STATION_NET_IMBALANCE_SQL),
+    ("network_daily_flow", stations.network_daily_flow, stations_sql.NETWORK_DAILY_FLOW_SQL),
+    ("station_rentals_hour_of_day", stations.station_rentals_hour_of_day,
+     stations_sql.STATION_RENTALS_HOUR_OF_DAY_SQL),
+    ("station_occupancy_hourly", stations.station_occupancy_hourly, stations_sql.STATION_OCCUPANCY_HOURLY_SQL),
 ]
 
 

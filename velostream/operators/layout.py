@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from velostream.session import ensure_rdd_checkpoint_dir
+
 # Largest derived lookup table (rows) shipped whole to every executor. Lookup tables here hold a
 # handful of fixed-width columns (< 64 bytes a row), so this keeps a broadcast under ~64 MB.
 MAX_BROADCAST_ROWS = 1_000_000
@@ -16,6 +18,7 @@ def materialize(df: DataFrame) -> DataFrame:
     The result survives executor loss (unlike a local checkpoint) and later consumers read the
     written files instead of recomputing the plan.
     """
+    ensure_rdd_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

@@ -85,8 +85,8 @@ def readings(records: DataFrame) -> DataFrame:
     return latest.select("stt_id", "crt_dttm", *[F.col(f"r.{c}").alias(c) for c in READING_COLUMNS[2:]])
 
 
-def rejects(records: DataFrame) -> DataFrame:
-    """Records that cannot enter the flow computation, with the first reason that applies.
+def with_reject_reason(records: DataFrame) -> DataFrame:
+    """Add ``reason``: why a record cannot enter the flow computation, or null when it can.
 
     Reasons in order: ``bad_json`` (key or value not a JSON object), ``no_time``, ``no_station``
     and ``duplicate`` (a later arrival carries the same station and time). Null or non-integer
@@ -97,14 +97,17 @@ def rejects(records: DataFrame) -> DataFrame:
     # a flood of malformed records (all with null station and time) cannot pile into one task.
     group = [F.when(candidate, F.col("stt_id")), F.when(candidate, F.col("crt_dttm")),
              F.when(~candidate, F.struct("topic", "partition", "offset"))]
-    w = F.max(F.when(candidate, arrival_order())).over(Window.partitionBy(*group))
+    latest = F.max(F.when(candidate, arrival_order())).over(Window.partitionBy(*group))
     reason = (F.when(~(F.col("key_ok") & F.col("value_ok")), F.lit("bad_json"))
               .when(F.col("crt_dttm").isNull(), F.lit("no_time"))
               .when(F.col("stt_id").isNull(), F.lit("no_station"))
-              .when(arrival_order() < F.col("_latest"), F.lit("duplicate")))
-    return (records.withColumn("_latest", w)
-            .withColumn("reason", reason)
-            .filter(F.col("reason").isNotNull())
+              .when(arrival_order() < latest, F.lit("duplicate")))
+    return records.withColumn("reason", reason)
+
+
+def rejects(records: DataFrame) -> DataFrame:
+    """Records that cannot enter the flow computation, one row each with its reason."""
+    return (with_reject_reason(records).filter(F.col("reason").isNotNull())
             .select("topic", "partition", "offset", "reason", "raw_key", "raw_value"))
 
 

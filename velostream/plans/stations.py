@@ -6,7 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from velostream.operators import flow_reports as reports
 from velostream.operators import snapshots as snap
+from velostream.sinks import messages
+from velostream.sinks.files import materialize_to
 from velostream.session import configure, run_folder, unique_name
 from velostream.sinks.tables import create_external_table, register_partitions, write_partitioned
 from velostream.sources.messages import read_messages, table_path
@@ -96,3 +99,67 @@ def station_flow_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 def station_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current name, position and capacity of every station seen in the feed."""
     return snap.directory(snap.readings(station_records(spark, tables_dir)))
+
+
+def station_hourly_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rentals and returns per station, day and hour."""
+    return reports.hourly(flow_rows(spark, tables_dir))
+
+
+def station_daily_top_rentals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten stations with most rentals each day."""
+    return reports.daily_top_rentals(flow_rows(spark, tables_dir), 10)
+
+
+def station_net_imbalance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net bikes gained or lost per station and day, to plan rebalancing."""
+    return reports.net_imbalance(flow_rows(spark, tables_dir))
+
+
+def network_daily_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Network-wide rentals, returns, active stations and snapshots per day."""
+    return reports.network_daily(flow_rows(spark, tables_dir))
+
+
+def station_rentals_hour_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average network rentals and returns by hour of day."""
+    return reports.hour_of_day(flow_rows(spark, tables_dir))
+
+
+def station_hourly_rentals_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of each station's hourly rentals."""
+    return reports.hourly_rental_quantiles(reports.hourly(flow_rows(spark, tables_dir)))
+
+
+def station_occupancy_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average fill ratio of each station per day and hour."""
+    return reports.occupancy_hourly(snap.readings(station_records(spark, tables_dir)))
+
+
+def station_empty_full_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seconds each station spent empty or full per day."""
+    records = station_records(spark, tables_dir)
+    reads_seg = snap.with_segments(snap.readings(records), snap.segment_table(records))
+    return reports.empty_full_time(reads_seg)
+
+
+def station_feed_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly data-quality counts of the snapshot feed."""
+    return reports.feed_quality(snap.with_reject_reason(station_records(spark, tables_dir)))
+
+
+def station_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flows with any rental or return, published as keyed JSON messages beside the hourly table.
+
+    Both outputs get the same rows (capacity baseline, warm-up times excluded). The messages go
+    to a change topic; offline the topic is a Parquet folder with Kafka's ``key``/``value``
+    columns. Returns one row per message with its key and value as text.
+    """
+    flows = snap.flows_from_records(station_records(spark, tables_dir), "capacity")
+    changed = flows.filter(messages.changed(["rent_cnt", "return_cnt"]))
+    folder = run_folder(spark, "station_change_feed")
+    changed = materialize_to(changed, folder + "/changes")
+    write_partitioned(changed.select(*snap.FLOW_COLUMNS), folder + "/table", ["ymd", "hh"])
+    feed = messages.keyed_json(changed, ["stt_id", "ymd", "hh"], messages.CHANGE_VALUE_FIELDS)
+    messages.publish(feed, folder + "/topic")
+    return feed.select("stt_id", "crt_dttm", "key", "value")

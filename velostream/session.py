@@ -28,8 +28,9 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and durable intermediate tables.
 
-    It is read from the session (``spark.checkpoint.dir`` or the SparkContext checkpoint folder);
-    jobs never fall back to a machine-local temporary folder.
+    Read from the session: ``spark.checkpoint.dir``, else the SparkContext checkpoint folder,
+    else a folder inside the catalog's warehouse (``spark.sql.warehouse.dir``), which a cluster
+    also places on shared storage. Jobs never pick a machine-local temporary folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -38,13 +39,17 @@ def checkpoint_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder (HDFS, S3, ...) "
-            "before running jobs that write durable output"
-        )
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_velostream_checkpoints"
     return root.rstrip("/")
 
 
+def ensure_rdd_checkpoint_dir(spark: SparkSession) -> None:
+    """Point ``DataFrame.checkpoint`` at the shared checkpoint root when the context has no folder."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(checkpoint_root(spark) + "/rdd")
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder under the checkpoint root for one run of ``job`` (outputs, state, offsets)."""
     return f"{checkpoint_root(spark)}/velostream/{job}-{uuid.uuid4().hex[:12]}"
