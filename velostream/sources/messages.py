@@ -53,6 +53,21 @@ def stream_messages(spark: SparkSession, folder: str, max_files_per_trigger: int
     return reader.parquet(folder)
 
 
+def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None,
+                 tolerate_missing: bool = False) -> DataFrame:
+    """One message table file of ``tables_dir`` as a stream (other files in the folder are ignored).
+
+    ``tolerate_missing`` keeps the query running when a file listed for a batch has expired
+    from storage before it is read (the file-source counterpart of ``failOnDataLoss=false``).
+    """
+    reader = spark.readStream.schema(MESSAGE_DDL).option("pathGlobFilter", f"{name}.parquet")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if tolerate_missing:
+        reader = reader.option("ignoreMissingFiles", "true")
+    return reader.parquet(tables_dir)
+
+
 def stream_kafka(spark: SparkSession, servers: str, topics: str, starting: str = "earliest",
                  max_offsets: int | None = None, fail_on_data_loss: bool = False) -> DataFrame:
     """Subscribe to Kafka topics (needs the Kafka connector on the cluster's classpath).
