@@ -72,7 +72,8 @@ def test_cluster_by_job_laws(spark, medium):
     assert df.count() == src.count()
     assert df.select("part_no").distinct().count() <= 6
     assert df.groupBy("job_id").agg(F.count_distinct("part_no").alias("n")).filter("n > 1").count() == 0
-    assert df.drop("part_no").exceptAll(src).count() == 0
+    cols = ["job_id", "company_id", "work_type"]
+    assert df.select(*cols).exceptAll(src.select(*cols)).count() == 0
 
 
 def test_external_table_reads_back(spark, medium):

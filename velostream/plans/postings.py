@@ -62,7 +62,7 @@ def postings_cluster_by_job(spark: SparkSession, tables_dir: str, n: int = 6) ->
     """Postings rewritten hash-partitioned by job id into ``n`` partitions, labelled ``part_no``."""
     out = run_folder(spark, "postings_cluster_by_job")
     layout.cluster_by_key(_postings(spark, tables_dir), n, "job_id").write.parquet(out)
-    return spark.read.parquet(out)
+    return spark.read.parquet(out).select("job_id", "company_id", "work_type", "part_no")
 
 
 def postings_external_table(spark: SparkSession, tables_dir: str, database: str = "jobs") -> DataFrame:

@@ -163,3 +163,22 @@ def station_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     feed = messages.keyed_json(changed, ["stt_id", "ymd", "hh"], messages.CHANGE_VALUE_FIELDS)
     messages.publish(feed, folder + "/topic")
     return feed.select("stt_id", "crt_dttm", "key", "value")
+
+
+def typed_rows(spark: SparkSession, ddl: str, rows: list[tuple]) -> DataFrame:
+    """A typed table from literal rows, or an empty one with the declared schema (a state seed)."""
+    return spark.createDataFrame(rows, ddl)
+
+
+# Seeds of the two stateful jobs: increment totals and remembered station levels.
+TOTALS_SEED_DDL = "STT_ID STRING, BASE_DT STRING, RENT_CNT INT, RETURN_CNT INT"
+LEVELS_SEED_DDL = "stt_id STRING, lst_prk_cnt INT"
+# The sample table of literal people rows.
+SAMPLE_PEOPLE_DDL = "NAME STRING, AGE INT, MARRIAGE BOOLEAN"
+SAMPLE_PEOPLE_ROWS = [("Alice", 30, True), ("Bob", 25, False)]
+
+
+def typed_rows_seed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sample people rows; the empty seeds of the stateful jobs share the same builder."""
+    configure(spark)
+    return typed_rows(spark, SAMPLE_PEOPLE_DDL, SAMPLE_PEOPLE_ROWS)

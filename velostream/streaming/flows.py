@@ -28,8 +28,10 @@ from velostream.operators import snapshots as snap
 from velostream.sinks.tables import create_external_table, register_partitions
 from velostream.streaming.epochs import append_epoch, latest_epoch, read_epochs
 
-LEVELS_SCHEMA = T.StructType.fromDDL("stt_id STRING, lst_prk_cnt INT, lst_dttm TIMESTAMP")
-POSITION_SCHEMA = T.StructType.fromDDL("feed_last_ts TIMESTAMP, seg_start TIMESTAMP")
+LEVELS_SCHEMA = T.StructType([T.StructField("stt_id", T.StringType()), T.StructField("lst_prk_cnt", T.IntegerType()),
+                              T.StructField("lst_dttm", T.TimestampType())])
+POSITION_SCHEMA = T.StructType([T.StructField("feed_last_ts", T.TimestampType()),
+                                T.StructField("seg_start", T.TimestampType())])
 FLOW_TABLE_DDL = ("stt_id STRING, stt_nm STRING, rent_cnt INT, return_cnt INT, lst_prk_cnt INT, "
                   "stt_lttd STRING, stt_lgtd STRING, crt_dttm TIMESTAMP, ymd STRING, hh STRING, epoch_id BIGINT")
 
