@@ -5,11 +5,13 @@ Each micro-batch:
 1. reads the state left by the previous epoch: every remembered station's last level (only
    stations of the current feed segment) and the feed position (last feed time and the
    segment's warm-up time);
-2. rejects readings at or before the feed position as late (a station's level must only move
-   forward in time);
-3. seeds the remembered levels at the last feed time and runs the same batch logic as the
-   one-shot job (segments, previous levels, flows), so an outage between batches still resets
-   every station and a segment's warm-up snapshot still yields nothing;
+2. accepts a reading when it falls in the open segment and is newer than its station's
+   remembered reading (a snapshot split across batches is still whole), and records the rest as
+   late;
+3. extends the feed timeline from the last feed time with the batch's new times, seeds the
+   remembered levels, and runs the same logic as the one-shot job (segments, previous levels,
+   flows), so an outage between batches still resets every station and a segment's warm-up
+   snapshot still yields nothing;
 4. writes the flow rows into the hourly table (``ymd``/``hh``, plus ``epoch_id`` so a replayed
    epoch replaces exactly its own files), then writes the new state last.
 
@@ -48,12 +50,14 @@ class FlowStreamPaths:
 
 
 def _seed_readings(levels: DataFrame, position: DataFrame) -> DataFrame:
+    """Remembered levels as readings at their own times, in the continuing segment (0)."""
     seeded = levels.join(F.broadcast(position), F.lit(True), "inner")
     return seeded.select(
-        "stt_id", F.col("feed_last_ts").alias("crt_dttm"), F.lit(None).cast("string").alias("stt_nm"),
+        "stt_id", F.col("lst_dttm").alias("crt_dttm"), F.lit(None).cast("string").alias("stt_nm"),
         F.lit(None).cast("int").alias("tot_rack_cnt"), F.col("lst_prk_cnt").alias("tot_prk_cnt"),
         F.lit(None).cast("string").alias("stt_lttd"), F.lit(None).cast("string").alias("stt_lgtd"),
-        F.lit(None).cast("timestamp").alias("arrived"), F.col("lst_dttm").alias("_read_at"))
+        F.lit(None).cast("timestamp").alias("arrived"), F.lit(None).cast("bigint").alias("gap_seconds"),
+        F.lit(0).cast("bigint").alias("seg_no"), "seg_start", F.lit(True).alias("_seed"))
 
 
 def process_batch(batch: DataFrame, epoch_id: int, paths: FlowStreamPaths, baseline: str = "zero") -> None:
@@ -61,35 +65,47 @@ def process_batch(batch: DataFrame, epoch_id: int, paths: FlowStreamPaths, basel
     spark = batch.sparkSession
     position = latest_epoch(spark, paths.position, POSITION_SCHEMA, before=epoch_id)
     levels = latest_epoch(spark, paths.levels, LEVELS_SCHEMA, before=epoch_id)
-
-    records = snap.decode_records(batch).join(F.broadcast(position), F.lit(True), "left")
-    late = F.coalesce(F.col("crt_dttm") <= F.col("feed_last_ts"), F.lit(False))
-    append_epoch(records.filter(late).select("topic", "partition", "offset", F.lit("late").alias("reason"),
-                                             "raw_key", "raw_value"), paths.rejects, epoch_id)
-    fresh = records.filter(~late).drop("feed_last_ts", "seg_start")
-
-    times = snap.feed_times(fresh).unionByName(position.select(F.col("feed_last_ts").alias("ts")))
-    reads = (snap.readings(fresh).withColumn("_read_at", F.col("crt_dttm"))
-             .unionByName(_seed_readings(levels, position)))
-    segs = snap.segments(times)
-    prev = snap.with_previous_level(snap.with_segments(reads, segs))
-    flows = snap.flows(prev, baseline)
+    pos = F.broadcast(position.withColumnRenamed("seg_start", "_s0").withColumnRenamed("feed_last_ts", "_last"))
+
+    records = snap.decode_records(batch)
+    # A reading is accepted when no segment is open yet, or when it falls in the open segment and
+    # is newer than its station's remembered reading; anything else is late.
+    reads = (snap.readings(records).join(pos, F.lit(True), "left")
+             .join(levels.select("stt_id", "lst_dttm"), "stt_id", "left"))
+    ok = (F.col("_last").isNull()
+          | ((F.col("crt_dttm") >= F.col("_s0"))
+             & (F.col("lst_dttm").isNull() | (F.col("crt_dttm") > F.col("lst_dttm")))))
+    reads = reads.withColumn("_ok", ok)
+    append_epoch(reads.filter(~F.col("_ok")).select("stt_id", "crt_dttm", F.lit("late").alias("reason")),
+                 paths.rejects, epoch_id)
+    accepted = reads.filter("_ok")
+
+    # New feed times extend the timeline from the last feed time; the open segment keeps its
+    # warm-up time.
+    new_times = (snap.feed_times(records).join(pos, F.lit(True), "left")
+                 .filter(F.col("_last").isNull() | (F.col("ts") > F.col("_last"))).select("ts"))
+    timeline = new_times.unionByName(position.select(F.col("feed_last_ts").alias("ts")))
+    segs = (snap.segments(timeline).join(pos, F.lit(True), "left")
+            .withColumn("seg_start", F.when((F.col("seg_no") == 0) & F.col("_last").isNotNull(), F.col("_s0"))
+                        .otherwise(F.col("seg_start")))
+            .select("ts", "gap_seconds", "seg_no", "seg_start"))
+
+    seg_cols = segs.withColumnRenamed("ts", "crt_dttm")
+    placed = (accepted.select(*snap.READING_COLUMNS, "_s0").join(seg_cols, "crt_dttm", "left")
+              .select(*snap.READING_COLUMNS, "gap_seconds", F.coalesce("seg_no", F.lit(0).cast("bigint")).alias("seg_no"),
+                      F.coalesce("seg_start", "_s0").alias("seg_start"), F.lit(False).alias("_seed")))
+    prev = snap.with_previous_level(placed.unionByName(_seed_readings(levels, position)))
+    flows = snap.flows(prev.filter(~F.col("_seed")), baseline)
     (flows.select(*snap.FLOW_COLUMNS).withColumn("epoch_id", F.lit(epoch_id).cast("bigint"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("ymd", "hh", "epoch_id").parquet(paths.table))
 
-    last = segs.agg(F.max("ts").alias("feed_last_ts"), F.max("seg_start").alias("_start"))
-    new_position = (last.join(F.broadcast(position.withColumnRenamed("feed_last_ts", "_old_last")
-                                          .withColumnRenamed("seg_start", "_old_start")), F.lit(True), "left")
-                    .select("feed_last_ts",
-                            F.when(F.col("_start") == F.col("_old_last"), F.col("_old_start"))
-                            .otherwise(F.col("_start")).alias("seg_start"))
-                    .filter(F.col("feed_last_ts").isNotNull()))
-    in_last = prev.join(F.broadcast(last.select("_start")), F.col("crt_dttm") >= F.col("_start"))
+    last = segs.agg(F.max("ts").alias("feed_last_ts"), F.max_by("seg_start", "ts").alias("seg_start"),
+                    F.max("seg_no").alias("_last_seg"))
+    new_position = last.filter(F.col("feed_last_ts").isNotNull()).select("feed_last_ts", "seg_start")
+    in_last = prev.join(F.broadcast(last.select("_last_seg")), F.col("seg_no") == F.col("_last_seg"))
     new_levels = (in_last.filter(F.col("tot_prk_cnt").isNotNull()).groupBy("stt_id")
-                  .agg(F.max_by(F.struct(F.col("tot_prk_cnt").alias("lst_prk_cnt"),
-                                         F.col("_read_at").alias("lst_dttm")), "crt_dttm").alias("s"))
-                  .select("stt_id", "s.lst_prk_cnt", "s.lst_dttm"))
+                  .agg(F.max_by("tot_prk_cnt", "crt_dttm").alias("lst_prk_cnt"), F.max("crt_dttm").alias("lst_dttm")))
     append_epoch(new_levels, paths.levels, epoch_id)
     append_epoch(new_position, paths.position, epoch_id)
 
@@ -117,5 +133,6 @@ def current_position(spark: SparkSession, paths: FlowStreamPaths) -> DataFrame:
 
 
 def late_rejects(spark: SparkSession, paths: FlowStreamPaths) -> DataFrame:
-    return read_epochs(spark, paths.rejects, T.StructType.fromDDL(
-        "topic STRING, partition INT, offset BIGINT, reason STRING, raw_key STRING, raw_value STRING"))
+    return read_epochs(spark, paths.rejects, T.StructType([
+        T.StructField("stt_id", T.StringType()), T.StructField("crt_dttm", T.TimestampType()),
+        T.StructField("reason", T.StringType())]))
