@@ -2,8 +2,8 @@
 
 Payloads are parsed once per record with ``from_json`` into a struct of text fields (a JSON
 number is kept as its text, a quoted value without its quotes), instead of one
-``get_json_object`` call per field. Field names are case-sensitive. A record whose text is not
-a JSON object yields a null struct, which :func:`is_json_object` reports.
+``get_json_object`` call per field. Field names are case-sensitive. :func:`object_ok` tells
+whether the text was a JSON object; :func:`member` reads a field only from valid objects.
 """
 
 from __future__ import annotations
@@ -19,17 +19,35 @@ _CORRUPT = "_corrupt_text"
 INTEGER_TEXT = r"^-?[0-9]+$"
 
 
-def parse_text_fields(text: Column, fields: Iterable[str]) -> Column:
-    """Parse JSON text into a struct whose fields are the named members as text.
+def parse_object(text: Column, fields: Iterable[str]) -> Column:
+    """Parse JSON text once into a struct of the named members as text plus a corrupt-text marker.
 
-    The struct is null when the text is null, empty or not a JSON object; members that are
-    missing or JSON null are null. Nested objects and arrays come back as their JSON text.
+    Select it as its own column and read it with :func:`object_ok` and :func:`member`, so the
+    text is parsed once per record however many members are used.
     """
     names = list(fields)
     ddl = ", ".join(f"`{n}` STRING" for n in names) + f", `{_CORRUPT}` STRING"
-    parsed = F.from_json(text, ddl, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    valid = parsed.isNotNull() & parsed[_CORRUPT].isNull()
-    return F.when(valid, F.struct(*[parsed[n].alias(n) for n in names]))
+    return F.from_json(text, ddl, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+
+
+def parsed_once(*parsed: Column) -> Column:
+    """Emit parse results as generator output (one row per record).
+
+    Catalyst may rewrite a filter on a parsed member into the parse expression itself and run
+    it below the projection, parsing the text again for every member the filter reads. Columns
+    produced by a generator cannot be pushed below it, so each record is parsed exactly once.
+    """
+    return F.inline(F.array(F.struct(*parsed)))
+
+
+def object_ok(parsed: Column) -> Column:
+    """True when a struct from :func:`parse_object` came from a JSON object."""
+    return parsed.isNotNull() & parsed[_CORRUPT].isNull()
+
+
+def member(parsed: Column, name: str) -> Column:
+    """A member of a parsed object as text; null when missing, JSON null, or not an object."""
+    return F.when(object_ok(parsed), parsed[name])
 
 
 def parse_schema(text: Column, ddl: str) -> Column:
@@ -41,11 +59,6 @@ def parse_schema(text: Column, ddl: str) -> Column:
     return F.from_json(text, ddl, {"mode": "PERMISSIVE"})
 
 
-def is_json_object(parsed: Column) -> Column:
-    """True when a struct from :func:`parse_text_fields` came from a JSON object."""
-    return parsed.isNotNull()
-
-
 def strict_int(text: Column) -> Column:
     """Integer text (``5``, ``"5"``, ``-3``) to INT; anything else (``3.7``, ``abc``, overflow) to null."""
     return F.when(text.rlike(INTEGER_TEXT), text.try_cast("int"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from velostream.functions.json import is_json_object, parse_text_fields, strict_int, utf8
+from velostream.functions.json import member, object_ok, parse_object, parsed_once, strict_int, utf8
 from velostream.operators.sequence import rank_top
 
 VALUE_FIELDS = ["STT_ID", "BASE_DT", "RENT_CNT", "RETURN_CNT"]
@@ -25,15 +25,19 @@ TOTALS_SCHEMA = T.StructType([
 
 
 def parse(messages: DataFrame) -> DataFrame:
-    """One typed row per record, with ``valid_json`` telling whether the value is a JSON object."""
-    v = parse_text_fields(utf8(F.col("value")), VALUE_FIELDS)
-    return messages.select(
+    """One typed row per record, with ``valid_json`` telling whether the value is a JSON object.
+
+    The value is parsed once per record (see :func:`velostream.functions.json.parsed_once`).
+    """
+    parsed = messages.select(
+        "topic", "partition", "offset", utf8(F.col("value")).alias("raw_value"),
+        parsed_once(parse_object(utf8(F.col("value")), VALUE_FIELDS).alias("_v")))
+    v = F.col("_v")
+    return parsed.select(
         "topic", "partition", "offset",
-        v["STT_ID"].alias("stt_id"), v["BASE_DT"].alias("base_dt"),
-        strict_int(v["RENT_CNT"]).alias("rent_cnt"), strict_int(v["RETURN_CNT"]).alias("return_cnt"),
-        is_json_object(v).alias("valid_json"),
-        utf8(F.col("value")).alias("raw_value"),
-    )
+        member(v, "STT_ID").alias("stt_id"), member(v, "BASE_DT").alias("base_dt"),
+        strict_int(member(v, "RENT_CNT")).alias("rent_cnt"), strict_int(member(v, "RETURN_CNT")).alias("return_cnt"),
+        object_ok(v).alias("valid_json"), "raw_value")
 
 
 def reject_reason():

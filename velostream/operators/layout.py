@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,3 +46,16 @@ def one_file_per_partition(df: DataFrame, partition_cols: list[str]) -> DataFram
     Unlike ``coalesce(1)`` this keeps the write parallel across folders.
     """
     return df.repartition(*partition_cols)
+
+
+@contextmanager
+def persisted(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK):
+    """Compute ``df`` once for several consumers inside the block, and release it afterwards.
+
+    ``level`` may be an off-heap level on clusters that reserve off-heap memory.
+    """
+    df.persist(level)
+    try:
+        yield df
+    finally:
+        df.unpersist()

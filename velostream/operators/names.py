@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velostream.functions.json import parse_schema, utf8
+from velostream.functions.json import parse_schema, parsed_once, utf8
 from velostream.functions.time import parse_feed_time, seconds_between
 from velostream.operators.sequence import rank_top, running_max_before
 
@@ -23,8 +23,10 @@ WINDOW = "5 minutes"
 WATERMARK_DELAY_SECONDS = 3600
 
 
-def _parse(messages: DataFrame, ddl: str):
-    return parse_schema(utf8(F.col("value")), ddl)
+def _parsed(messages: DataFrame, ddl: str) -> DataFrame:
+    """Records with their value parsed once into ``p``."""
+    return messages.select("topic", "partition", "offset", "timestamp",
+                           parsed_once(parse_schema(utf8(F.col("value")), ddl).alias("p")))
 
 
 def explode_names(messages: DataFrame) -> DataFrame:
@@ -32,16 +34,14 @@ def explode_names(messages: DataFrame) -> DataFrame:
 
     Null or empty arrays and malformed JSON give no rows; a null element gives a null NAME.
     """
-    p = _parse(messages, NAME_SCHEMA)
-    return (messages.select("topic", "partition", "offset", "timestamp", p.alias("p"))
+    return (_parsed(messages, NAME_SCHEMA)
             .select("topic", "partition", "offset", "timestamp",
                     F.posexplode("p.NAME").alias("pos", "NAME"), parse_feed_time(F.col("p.EVN_TS")).alias("EVN_TS")))
 
 
 def explode_people(messages: DataFrame) -> DataFrame:
     """One row per PERSON struct with its position and fields; a null element gives nulls."""
-    p = _parse(messages, PEOPLE_SCHEMA)
-    return (messages.select("topic", "partition", "offset", "timestamp", p.alias("p"))
+    return (_parsed(messages, PEOPLE_SCHEMA)
             .select("topic", "partition", "offset", "timestamp", F.posexplode("p.PERSON").alias("pos", "e"))
             .select("topic", "partition", "offset", "timestamp", "pos",
                     F.col("e.NAME").alias("NAME"), parse_feed_time(F.col("e.EVN_TS")).alias("EVN_TS")))
@@ -49,8 +49,8 @@ def explode_people(messages: DataFrame) -> DataFrame:
 
 def record_event_times(messages: DataFrame) -> DataFrame:
     """The parsed EVN_TS of each name record (null when missing or not in the feed format)."""
-    p = _parse(messages, NAME_SCHEMA)
-    return messages.select("topic", "partition", "offset", "timestamp", parse_feed_time(p["EVN_TS"]).alias("EVN_TS"))
+    return _parsed(messages, NAME_SCHEMA).select("topic", "partition", "offset", "timestamp",
+                                                 parse_feed_time(F.col("p.EVN_TS")).alias("EVN_TS"))
 
 
 def name_counts(occurrences: DataFrame) -> DataFrame:

@@ -23,10 +23,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from velostream.functions.json import is_json_object, parse_text_fields, strict_int, utf8
+from velostream.functions.json import member, object_ok, parse_object, parsed_once, strict_int, utf8
 from velostream.functions.time import day_bucket, hh, parse_feed_time, seconds_between, ymd
 from velostream.operators.layout import broadcast_if_bounded, materialize
-from velostream.operators.sequence import carry_forward, running_sum
+from velostream.operators.sequence import carry_forward
 
 # An outage longer than this many seconds (strictly) starts a new feed segment.
 MAX_SNAPSHOT_GAP_SECONDS = 600
@@ -48,22 +48,28 @@ def decode_records(messages: DataFrame) -> DataFrame:
     """One row per message with its key and value decoded into typed snapshot fields.
 
     Adds ``key_ok``/``value_ok`` (the text is a JSON object), ``stt_id``, ``crt_dttm`` and the
-    value fields; integers are kept only when they are integer numbers or integer text.
+    value fields; integers are kept only when they are integer numbers or integer text. Key and
+    value are each parsed once per record (one ``from_json`` apiece, selected before any field is
+    read), and the decoded rows pass a barrier so later filters are not rewritten into extra parses.
     """
-    key = parse_text_fields(utf8(F.col("key")), KEY_FIELDS)
-    value = parse_text_fields(utf8(F.col("value")), VALUE_FIELDS)
-    return messages.select(
+    parsed = messages.select(
         "topic", "partition", "offset", "timestamp",
         utf8(F.col("key")).alias("raw_key"), utf8(F.col("value")).alias("raw_value"),
-        is_json_object(key).alias("key_ok"), is_json_object(value).alias("value_ok"),
-        key["STT_ID"].alias("stt_id"),
-        parse_feed_time(key["CRT_DTTM"]).alias("crt_dttm"),
-        value["STT_NM"].alias("stt_nm"),
-        strict_int(value["TOT_RACK_CNT"]).alias("tot_rack_cnt"),
-        strict_int(value["TOT_PRK_CNT"]).alias("tot_prk_cnt"),
-        value["STT_LTTD"].alias("stt_lttd"),
-        value["STT_LGTD"].alias("stt_lgtd"),
+        parsed_once(parse_object(utf8(F.col("key")), KEY_FIELDS).alias("_k"),
+                    parse_object(utf8(F.col("value")), VALUE_FIELDS).alias("_v")))
+    k, v = F.col("_k"), F.col("_v")
+    decoded = parsed.select(
+        "topic", "partition", "offset", "timestamp", "raw_key", "raw_value",
+        object_ok(k).alias("key_ok"), object_ok(v).alias("value_ok"),
+        member(k, "STT_ID").alias("stt_id"),
+        parse_feed_time(member(k, "CRT_DTTM")).alias("crt_dttm"),
+        member(v, "STT_NM").alias("stt_nm"),
+        strict_int(member(v, "TOT_RACK_CNT")).alias("tot_rack_cnt"),
+        strict_int(member(v, "TOT_PRK_CNT")).alias("tot_prk_cnt"),
+        member(v, "STT_LTTD").alias("stt_lttd"),
+        member(v, "STT_LGTD").alias("stt_lgtd"),
     )
+    return decoded
 
 
 def _is_reading():
@@ -122,18 +128,43 @@ def segments(times: DataFrame) -> DataFrame:
 
     Returns one row per time: ``ts``, ``gap_seconds`` (since the previous feed time, null at the
     first), ``seg_no`` (from 0 in time order) and ``seg_start`` (the segment's warm-up time).
-    Work is split by day (see :mod:`velostream.operators.sequence`), so a long healthy feed does
-    not end up in one task.
+
+    Two levels keep the work distributed: gaps, breaks and break times are first found inside
+    each UTC day (one task per day); a summary with one row per day then carries the previous
+    day's last time, the number of earlier segments and the last earlier break across days, and
+    is joined back once.
     """
     t = times.withColumn("_day", day_bucket(F.col("ts")))
-    t = carry_forward(t, [], "ts", "ts", "_prev_ts", "_day")
-    t = t.withColumn("gap_seconds", seconds_between(F.col("_prev_ts"), F.col("ts")))
-    t = t.withColumn("_brk", F.when(F.col("gap_seconds").isNull()
-                                    | (F.col("gap_seconds") > MAX_SNAPSHOT_GAP_SECONDS), 1).otherwise(0))
-    t = running_sum(t, [], "ts", "_brk", "_seg", "_day")
-    t = t.withColumn("_start_mark", F.when(F.col("_brk") == 1, F.col("ts")))
-    t = carry_forward(t, [], "ts", "_start_mark", "seg_start", "_day", include_current=True)
-    return t.select("ts", "gap_seconds", (F.col("_seg") - 1).cast("bigint").alias("seg_no"), "seg_start")
+    w = Window.partitionBy("_day").orderBy("ts")
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    t = t.withColumn("_lag", F.lag("ts").over(w))
+    internal = F.col("_lag").isNotNull() & (seconds_between(F.col("_lag"), F.col("ts")) > MAX_SNAPSHOT_GAP_SECONDS)
+    t = (t.withColumn("_ibrk", internal.cast("int"))
+         .withColumn("_ibrk_run", F.sum("_ibrk").over(upto))
+         .withColumn("_ibrk_last", F.last(F.when(internal, F.col("ts")), ignorenulls=True).over(upto)))
+
+    days = t.groupBy("_day").agg(F.min("ts").alias("_dmin"), F.max("ts").alias("_dmax"),
+                                 F.sum("_ibrk").alias("_n_ibrk"),
+                                 F.max(F.when(F.col("_ibrk") == 1, F.col("ts"))).alias("_last_ibrk"))
+    dw = Window.orderBy("_day")
+    before = dw.rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumn("_prev_dmax", F.lag("_dmax").over(dw))
+    first_brk = (F.col("_prev_dmax").isNull()
+                 | (seconds_between(F.col("_prev_dmax"), F.col("_dmin")) > MAX_SNAPSHOT_GAP_SECONDS))
+    days = (days.withColumn("_first_brk", first_brk.cast("int"))
+            .withColumn("_day_last_brk", F.coalesce(F.col("_last_ibrk"),
+                                                    F.when(F.col("_first_brk") == 1, F.col("_dmin")))))
+    days = (days.withColumn("_segs_before", F.coalesce(
+                F.sum(F.col("_n_ibrk") + F.col("_first_brk")).over(before), F.lit(0)))
+            .withColumn("_carried_brk", F.last("_day_last_brk", ignorenulls=True).over(before))
+            .select("_day", "_dmin", "_prev_dmax", "_first_brk", "_segs_before", "_carried_brk"))
+
+    j = t.join(days, "_day")
+    prev_ts = F.coalesce(F.col("_lag"), F.col("_prev_dmax"))
+    seg_no = F.col("_segs_before") + F.col("_first_brk") + F.col("_ibrk_run") - 1
+    seg_start = F.coalesce(F.col("_ibrk_last"), F.when(F.col("_first_brk") == 1, F.col("_dmin")), F.col("_carried_brk"))
+    return j.select("ts", seconds_between(prev_ts, F.col("ts")).alias("gap_seconds"),
+                    seg_no.cast("bigint").alias("seg_no"), seg_start.alias("seg_start"))
 
 
 def segment_table(records: DataFrame) -> DataFrame:

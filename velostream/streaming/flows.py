@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from velostream.operators import snapshots as snap
+from velostream.operators.layout import persisted
 from velostream.sinks.tables import create_external_table, register_partitions
 from velostream.streaming.epochs import append_epoch, latest_epoch, read_epochs
 
@@ -95,19 +96,22 @@ def process_batch(batch: DataFrame, epoch_id: int, paths: FlowStreamPaths, basel
               .select(*snap.READING_COLUMNS, "gap_seconds", F.coalesce("seg_no", F.lit(0).cast("bigint")).alias("seg_no"),
                       F.coalesce("seg_start", "_s0").alias("seg_start"), F.lit(False).alias("_seed")))
     prev = snap.with_previous_level(placed.unionByName(_seed_readings(levels, position)))
-    flows = snap.flows(prev.filter(~F.col("_seed")), baseline)
-    (flows.select(*snap.FLOW_COLUMNS).withColumn("epoch_id", F.lit(epoch_id).cast("bigint"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("ymd", "hh", "epoch_id").parquet(paths.table))
-
-    last = segs.agg(F.max("ts").alias("feed_last_ts"), F.max_by("seg_start", "ts").alias("seg_start"),
-                    F.max("seg_no").alias("_last_seg"))
-    new_position = last.filter(F.col("feed_last_ts").isNotNull()).select("feed_last_ts", "seg_start")
-    in_last = prev.join(F.broadcast(last.select("_last_seg")), F.col("seg_no") == F.col("_last_seg"))
-    new_levels = (in_last.filter(F.col("tot_prk_cnt").isNotNull()).groupBy("stt_id")
-                  .agg(F.max_by("tot_prk_cnt", "crt_dttm").alias("lst_prk_cnt"), F.max("crt_dttm").alias("lst_dttm")))
-    append_epoch(new_levels, paths.levels, epoch_id)
-    append_epoch(new_position, paths.position, epoch_id)
+    # The batch's readings feed three outputs (flows, levels, position); compute them once.
+    with persisted(prev), persisted(segs):
+        flows = snap.flows(prev.filter(~F.col("_seed")), baseline)
+        (flows.select(*snap.FLOW_COLUMNS).withColumn("epoch_id", F.lit(epoch_id).cast("bigint"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("ymd", "hh", "epoch_id").parquet(paths.table))
+
+        last = segs.agg(F.max("ts").alias("feed_last_ts"), F.max_by("seg_start", "ts").alias("seg_start"),
+                        F.max("seg_no").alias("_last_seg"))
+        new_position = last.filter(F.col("feed_last_ts").isNotNull()).select("feed_last_ts", "seg_start")
+        in_last = prev.join(F.broadcast(last.select("_last_seg")), F.col("seg_no") == F.col("_last_seg"))
+        new_levels = (in_last.filter(F.col("tot_prk_cnt").isNotNull()).groupBy("stt_id")
+                      .agg(F.max_by("tot_prk_cnt", "crt_dttm").alias("lst_prk_cnt"),
+                           F.max("crt_dttm").alias("lst_dttm")))
+        append_epoch(new_levels, paths.levels, epoch_id)
+        append_epoch(new_position, paths.position, epoch_id)
 
 
 def start_flow_stream(messages: DataFrame, paths: FlowStreamPaths, baseline: str = "zero") -> StreamingQuery:
