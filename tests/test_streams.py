@@ -12,6 +12,7 @@ import os
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from velostream.operators import flow_reports, names, snapshots as snap
 from velostream.sources.messages import MESSAGE_DDL, stream_messages
@@ -188,3 +189,42 @@ def test_change_feed_messages(spark):
         value = json.loads(r.value)
         assert list(value) == CHANGE_VALUE_FIELDS
         assert value["crt_dttm"] == r.crt_dttm.strftime("%Y-%m-%dT%H:%M:%S.000Z")
+
+
+def _land_in_chunks(spark, tables_dir, table, scratch, n):
+    """Split a message table into ``n`` files by arrival time, oldest first."""
+    df = spark.read.parquet(f"{tables_dir}/{table}.parquet")
+    edges = df.approxQuantile("offset", [i / n for i in range(1, n)], 0.0)
+    bounds = [None, *edges, None]
+    batches = []
+    for lo, hi in zip(bounds, bounds[1:]):
+        part = df
+        if lo is not None:
+            part = part.filter(F.col("offset") > lo)
+        if hi is not None:
+            part = part.filter(F.col("offset") <= hi)
+        batches.append([tuple(r) for r in part.collect()])
+    return _write_batches(spark, scratch, batches)
+
+
+def test_running_name_count_stream_equals_batch(spark, small, scratch):
+    from velostream.plans import names as name_jobs
+    folder = _land_in_chunks(spark, small, "name_feed", scratch, 3)
+    out = f"{scratch}/nc-{uuid.uuid4().hex[:8]}"
+    windows.start_name_running_count(stream_messages(spark, folder, 1), out + "/o", out + "/c").awaitTermination()
+    got = sorted(map(tuple, windows.final_name_counts(spark, out + "/o").collect()), key=str)
+    msgs = spark.read.parquet(f"{small}/name_feed.parquet")
+    want = sorted(map(tuple, names.name_counts(names.explode_names(msgs)).collect()), key=str)
+    assert want == sorted(map(tuple, name_jobs.name_running_count(spark, small).collect()), key=str)
+    assert got == want
+
+
+def test_latest_level_stream_equals_batch(spark, small, scratch):
+    from velostream.plans import stations as station_jobs
+    from velostream.streaming import levels
+    folder = _land_in_chunks(spark, small, "station_feed", scratch, 3)
+    out = f"{scratch}/lv-{uuid.uuid4().hex[:8]}"
+    levels.start_latest_levels(stream_messages(spark, folder, 1), out + "/o", out + "/c").awaitTermination()
+    got = sorted(map(tuple, levels.current_latest_levels(spark, out + "/o").collect()))
+    want = sorted(map(tuple, station_jobs.station_latest_level(spark, small).collect()))
+    assert got == want

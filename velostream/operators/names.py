@@ -100,15 +100,15 @@ def watermark_verdicts(messages: DataFrame, occurrences: DataFrame) -> DataFrame
     occurrence of batch b is dropped when its window ends at or before the watermark of batch b-1
     (as Spark's stateful operators filter late rows with the previous batch's watermark).
     This states the streaming outcome as a batch computation: a running maximum over arrival
-    order, split by arrival hour so no task holds the whole log.
+    order, split by arrival minute so no task holds more than a minute of the log.
     """
     rec_max = (occurrences.groupBy("topic", "partition", "offset")
                .agg(F.max("EVN_TS").alias("_rec_max")))
     recs = (messages.select("topic", "partition", "offset", "timestamp")
             .join(rec_max, ["topic", "partition", "offset"], "left")
-            .withColumn("_hour", F.date_trunc("hour", "timestamp")))
+            .withColumn("_minute", F.date_trunc("minute", "timestamp")))
     recs = running_max_before(recs, [], ["timestamp", "partition", "offset", "topic"], "_rec_max",
-                              "_max_before", "_hour")
+                              "_max_before", "_minute")
     wm = recs.select("topic", "partition", "offset",
                      (F.col("_max_before") - F.expr(f"INTERVAL {WATERMARK_DELAY_SECONDS} SECONDS")).alias("_wm"))
     occ = (occurrences.filter(F.col("EVN_TS").isNotNull())

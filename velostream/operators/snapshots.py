@@ -99,16 +99,18 @@ def with_reject_reason(records: DataFrame) -> DataFrame:
     levels are not rejected.
     """
     candidate = _is_reading()
-    # Only readings compete for a (station, time); every other record is its own window group, so
-    # a flood of malformed records (all with null station and time) cannot pile into one task.
-    group = [F.when(candidate, F.col("stt_id")), F.when(candidate, F.col("crt_dttm")),
-             F.when(~candidate, F.struct("topic", "partition", "offset"))]
-    latest = F.max(F.when(candidate, arrival_order())).over(Window.partitionBy(*group))
+    # The latest arrival of each (station, time) comes from a grouped max (map-side combined, so
+    # a huge group of redeliveries shrinks to one row per task) joined back on the key; AQE's skew
+    # handling splits a hot key's rows across tasks in that join.
+    winners = (records.filter(candidate).groupBy("stt_id", "crt_dttm")
+               .agg(F.max(arrival_order()).alias("_latest")))
+    records = records.join(winners, ["stt_id", "crt_dttm"], "left")
+    latest = F.col("_latest")
     reason = (F.when(~(F.col("key_ok") & F.col("value_ok")), F.lit("bad_json"))
               .when(F.col("crt_dttm").isNull(), F.lit("no_time"))
               .when(F.col("stt_id").isNull(), F.lit("no_station"))
               .when(arrival_order() < latest, F.lit("duplicate")))
-    return records.withColumn("reason", reason)
+    return records.withColumn("reason", reason).drop("_latest")
 
 
 def rejects(records: DataFrame) -> DataFrame:

@@ -41,3 +41,17 @@ SELECT stt_id, base_dt,
   CASE WHEN sum(return_cnt) OVER (PARTITION BY base_dt) <> 0
        THEN return_cnt / sum(return_cnt) OVER (PARTITION BY base_dt) END AS return_share
 FROM totals WHERE stt_id IS NOT NULL AND base_dt IS NOT NULL"""
+
+
+def station_flow_vs_increments_sql(flow_sql_body: str) -> str:
+    """Reconciliation SQL given the zero-baseline flow query's ``WITH`` body (ending in ``flow``)."""
+    return flow_sql_body + "," + INCREMENT_RECORDS.strip() + """,
+snap AS (SELECT stt_id, ymd, CAST(sum(rent_cnt) AS BIGINT) AS r, CAST(sum(return_cnt) AS BIGINT) AS t
+         FROM flow GROUP BY ALL),
+inc AS (SELECT stt_id, base_dt AS ymd, rent_cnt AS r, return_cnt AS t FROM totals
+        WHERE stt_id IS NOT NULL AND base_dt IS NOT NULL)
+SELECT coalesce(s.stt_id, i.stt_id) AS stt_id, coalesce(s.ymd, i.ymd) AS ymd,
+       coalesce(s.r, 0) AS snap_rent, coalesce(s.t, 0) AS snap_return,
+       coalesce(i.r, 0) AS inc_rent, coalesce(i.t, 0) AS inc_return,
+       coalesce(s.r, 0) - coalesce(i.r, 0) AS diff_rent, coalesce(s.t, 0) - coalesce(i.t, 0) AS diff_return
+FROM snap s FULL JOIN inc i ON s.stt_id = i.stt_id AND s.ymd = i.ymd"""

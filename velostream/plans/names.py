@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from velostream.operators import names
-from velostream.session import configure
-from velostream.sources.messages import read_messages, table_path
+from velostream.session import configure, run_folder
+from velostream.sources.messages import read_messages, stream_table, table_path
+from velostream.streaming import windows
 
 
 def _messages(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
@@ -68,5 +69,9 @@ def people_watermark_late_drops(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def name_running_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Occurrences of each name over the whole name log (the final state of the running count)."""
-    return names.name_counts(names.explode_names(_messages(spark, tables_dir, "name_feed")))
+    """Running count of each name over the name stream (complete mode), as of its last batch."""
+    configure(spark)
+    run = run_folder(spark, "name_running_count")
+    q = windows.start_name_running_count(stream_table(spark, tables_dir, "name_feed"), run + "/out", run + "/checkpoint")
+    q.awaitTermination()
+    return windows.final_name_counts(spark, run + "/out")

@@ -66,6 +66,8 @@ flow AS (
 
 
 _ZERO_FLOW = "WITH " + STATION_RECORDS.strip() + "," + _flow_select("prev_prk_cnt")
+# The zero-baseline flow rows as a reusable WITH body ending in the ``flow`` relation.
+ZERO_FLOW_WITH = _ZERO_FLOW
 _CAPACITY_FLOW = "WITH " + STATION_RECORDS.strip() + "," + _flow_select("coalesce(prev_prk_cnt, tot_rack_cnt)")
 
 STATION_READINGS_SQL = "WITH " + STATION_RECORDS.strip() + "\nSELECT * FROM readings"
@@ -149,3 +151,19 @@ FROM readings WHERE tot_prk_cnt IS NOT NULL AND tot_rack_cnt > 0 GROUP BY ALL"""
 STATION_CHANGE_FEED_ROWS_SQL = _CAPACITY_FLOW + """
 SELECT stt_id, crt_dttm, rent_cnt, return_cnt, lst_prk_cnt, stt_lttd, stt_lgtd, ymd, hh
 FROM flow WHERE rent_cnt > 0 OR return_cnt > 0"""
+
+STATION_FEED_QUALITY_SQL = "WITH " + STATION_RECORDS.strip() + """,
+reasons AS (
+  SELECT *, CASE
+      WHEN NOT (key_ok AND value_ok) THEN 'bad_json'
+      WHEN crt_dttm IS NULL THEN 'no_time'
+      WHEN stt_id IS NULL THEN 'no_station'
+      WHEN row_number() OVER (PARTITION BY stt_id, crt_dttm, (key_ok AND value_ok)
+                              ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) > 1
+        THEN 'duplicate' END AS reason
+  FROM rec)
+SELECT date_trunc('hour', "timestamp") AS arrival_hour, count(*) AS n_records,
+       count(*) FILTER (WHERE reason IS NOT NULL) AS n_rejected,
+       count(*) FILTER (WHERE reason IS NULL AND tot_prk_cnt IS NULL) AS n_null_level,
+       count(*) FILTER (WHERE reason IS NULL AND epoch("timestamp") - epoch(crt_dttm) > 600) AS n_late
+FROM reasons GROUP BY 1"""

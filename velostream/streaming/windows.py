@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from velostream.operators import names
-from velostream.streaming.epochs import append_epoch, latest_per_key
+from velostream.streaming.epochs import append_epoch, latest_epoch, latest_per_key
 
 WINDOW_COUNT_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
@@ -39,3 +39,32 @@ def start_people_window_count(messages: DataFrame, out_path: str, checkpoint: st
 def final_window_counts(spark: SparkSession, out_path: str) -> DataFrame:
     """The latest emitted count of every (window, name)."""
     return latest_per_key(spark, out_path, WINDOW_COUNT_SCHEMA, ["window_start", "window_end", "NAME"])
+
+
+NAME_COUNT_SCHEMA = T.StructType([T.StructField("NAME", T.StringType()), T.StructField("count", T.LongType())])
+
+
+def start_name_running_count(messages: DataFrame, out_path: str, checkpoint: str,
+                             max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Running count of every name over the name stream, re-emitted in full each batch.
+
+    Complete mode keeps one state row per distinct name; the counts survive restarts through
+    the checkpoint. Each batch's full table is written under its epoch.
+    """
+    counts = names.name_counts(names.explode_names(messages))
+    return (counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+            .foreachBatch(lambda batch, epoch: append_epoch(batch, out_path, epoch))
+            .trigger(availableNow=True).start())
+
+
+def final_name_counts(spark: SparkSession, out_path: str) -> DataFrame:
+    """The table emitted by the latest batch of the running count."""
+    return latest_epoch(spark, out_path, NAME_COUNT_SCHEMA)
+
+
+def start_name_window_count(messages: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
+    """Names per five-minute event-time window in complete mode: no row is ever late."""
+    counts = names.window_counts(names.explode_names(messages))
+    return (counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+            .foreachBatch(lambda batch, epoch: append_epoch(batch, out_path, epoch))
+            .trigger(availableNow=True).start())
