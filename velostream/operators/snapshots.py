@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from velostream.functions.json import member, object_ok, parse_object, parsed_once, strict_int, utf8
+from velostream.functions.numbers import signed_split
 from velostream.functions.time import day_bucket, hh, parse_feed_time, seconds_between, ymd
 from velostream.operators.layout import broadcast_if_bounded, materialize
 from velostream.operators.sequence import carry_forward
@@ -207,12 +208,10 @@ def flows(reads_prev: DataFrame, baseline: str = "zero") -> DataFrame:
         prev = F.coalesce(F.col("prev_prk_cnt"), F.col("tot_rack_cnt"))
     else:
         raise ValueError(f"unknown baseline {baseline!r}")
-    diff = prev - F.col("tot_prk_cnt")
+    rentals, returns = signed_split(prev - F.col("tot_prk_cnt"))
     return (reads_prev.filter(F.col("crt_dttm") > F.col("seg_start"))
             .select(
-                "stt_id", "stt_nm",
-                F.coalesce(F.greatest(diff, F.lit(0)), F.lit(0)).cast("int").alias("rent_cnt"),
-                F.coalesce(F.greatest(-diff, F.lit(0)), F.lit(0)).cast("int").alias("return_cnt"),
+                "stt_id", "stt_nm", rentals.alias("rent_cnt"), returns.alias("return_cnt"),
                 F.col("tot_prk_cnt").alias("lst_prk_cnt"),
                 "stt_lttd", "stt_lgtd", "crt_dttm",
                 ymd(F.col("crt_dttm")).alias("ymd"), hh(F.col("crt_dttm")).alias("hh")))

@@ -8,6 +8,7 @@ from velostream.operators import layout
 from velostream.operators import postings as ops
 from velostream.session import configure, run_folder, unique_name
 from velostream.sinks.tables import create_external_table
+from velostream.sources.catalog import read_table
 from velostream.sources.messages import table_path
 
 
@@ -78,4 +79,4 @@ def postings_external_table(spark: SparkSession, tables_dir: str, database: str
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in postings.schema.fields)
     create_external_table(spark, name, ddl, folder)
     create_external_table(spark, name, ddl, folder)
-    return spark.table(name)
+    return read_table(spark, name.split(".", 1)[1], database=database)
