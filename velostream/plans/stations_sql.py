@@ -167,3 +167,19 @@ SELECT date_trunc('hour', "timestamp") AS arrival_hour, count(*) AS n_records,
        count(*) FILTER (WHERE reason IS NULL AND tot_prk_cnt IS NULL) AS n_null_level,
        count(*) FILTER (WHERE reason IS NULL AND epoch("timestamp") - epoch(crt_dttm) > 600) AS n_late
 FROM reasons GROUP BY 1"""
+
+STATION_EMPTY_FULL_TIME_SQL = "WITH " + STATION_RECORDS.strip() + """,
+held AS (
+  SELECT stt_id, crt_dttm AS t0, tot_prk_cnt AS lvl, tot_rack_cnt AS cap,
+         lead(crt_dttm) OVER (PARTITION BY stt_id, seg_no ORDER BY crt_dttm) AS t1
+  FROM obs WHERE tot_prk_cnt IS NOT NULL),
+pieces AS (
+  SELECT stt_id, lvl, cap, d, greatest(t0, d) AS s, least(t1, d + INTERVAL 1 DAY) AS e
+  FROM (SELECT *, unnest(generate_series(date_trunc('day', t0), date_trunc('day', t1 - INTERVAL 1 MICROSECOND),
+                                         INTERVAL 1 DAY)) AS d
+        FROM held WHERE t1 IS NOT NULL))
+SELECT stt_id, strftime(d, '%Y%m%d') AS ymd,
+       CAST(sum(CASE WHEN lvl = 0 THEN epoch(e) - epoch(s) ELSE 0 END) AS BIGINT) AS empty_seconds,
+       CAST(sum(CASE WHEN cap IS NOT NULL AND lvl >= cap THEN epoch(e) - epoch(s) ELSE 0 END) AS BIGINT) AS full_seconds,
+       CAST(sum(epoch(e) - epoch(s)) AS BIGINT) AS observed_seconds
+FROM pieces GROUP BY ALL"""
