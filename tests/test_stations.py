@@ -30,6 +30,8 @@ CASES = [
     ("station_occupancy_hourly", stations.station_occupancy_hourly, stations_sql.STATION_OCCUPANCY_HOURLY_SQL),
     ("station_feed_quality", stations.station_feed_quality, stations_sql.STATION_FEED_QUALITY_SQL),
     ("station_empty_full_time", stations.station_empty_full_time, stations_sql.STATION_EMPTY_FULL_TIME_SQL),
+    ("station_rebalancing_candidates", stations.station_rebalancing_candidates,
+     stations_sql.STATION_REBALANCING_CANDIDATES_SQL),
 ]
 
 

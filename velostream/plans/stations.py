@@ -131,6 +131,11 @@ def station_hourly_rentals_quantiles(spark: SparkSession, tables_dir: str) -> Da
     return reports.hourly_rental_quantiles(reports.hourly(flow_rows(spark, tables_dir)))
 
 
+def station_rebalancing_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stations that kept draining or kept filling for two or more consecutive days."""
+    return reports.rebalancing_runs(reports.net_imbalance(flow_rows(spark, tables_dir)), 2)
+
+
 def station_occupancy_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Average fill ratio of each station per day and hour."""
     return reports.occupancy_hourly(snap.readings(station_records(spark, tables_dir)))

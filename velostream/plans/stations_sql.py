@@ -183,3 +183,13 @@ SELECT stt_id, strftime(d, '%Y%m%d') AS ymd,
        CAST(sum(CASE WHEN cap IS NOT NULL AND lvl >= cap THEN epoch(e) - epoch(s) ELSE 0 END) AS BIGINT) AS full_seconds,
        CAST(sum(epoch(e) - epoch(s)) AS BIGINT) AS observed_seconds
 FROM pieces GROUP BY ALL"""
+
+STATION_REBALANCING_CANDIDATES_SQL = _ZERO_FLOW + """,
+daily AS (SELECT stt_id, ymd, sum(return_cnt) - sum(rent_cnt) AS net FROM flow GROUP BY ALL),
+dir AS (SELECT *, CASE WHEN net < 0 THEN 'drain' ELSE 'fill' END AS direction,
+               CAST(strptime(ymd, '%Y%m%d') AS DATE) - DATE '1970-01-01' AS day_no
+        FROM daily WHERE net <> 0),
+runs AS (SELECT *, day_no - row_number() OVER (PARTITION BY stt_id, direction ORDER BY day_no) AS run FROM dir)
+SELECT stt_id, direction, min(ymd) AS first_ymd, max(ymd) AS last_ymd, count(*) AS n_days,
+       CAST(sum(net) AS BIGINT) AS net
+FROM runs GROUP BY stt_id, direction, run HAVING count(*) >= 2"""
