@@ -32,6 +32,7 @@ CASES = [
     ("station_empty_full_time", stations.station_empty_full_time, stations_sql.STATION_EMPTY_FULL_TIME_SQL),
     ("station_rebalancing_candidates", stations.station_rebalancing_candidates,
      stations_sql.STATION_REBALANCING_CANDIDATES_SQL),
+    ("station_capacity_changes", stations.station_capacity_changes, stations_sql.STATION_CAPACITY_CHANGES_SQL),
 ]
 
 

@@ -228,3 +228,15 @@ def test_latest_level_stream_equals_batch(spark, small, scratch):
     got = sorted(map(tuple, levels.current_latest_levels(spark, out + "/o").collect()))
     want = sorted(map(tuple, station_jobs.station_latest_level(spark, small).collect()))
     assert got == want
+
+
+def test_capacity_changes_on_built_rows(spark):
+    # Capacity 10, then unknown, then 12 (a change across the null), then 12 again.
+    trace = [("2024-01-01 09:00:00", 10), ("2024-01-01 09:02:00", None), ("2024-01-02 09:04:00", 12),
+             ("2024-01-02 09:06:00", 12)]
+    rows = [_msg({"STT_ID": "S", "CRT_DTTM": t}, {"TOT_RACK_CNT": c, "TOT_PRK_CNT": 1}, 0, i,
+                 D.fromisoformat(t.replace(" ", "T"))) for i, (t, c) in enumerate(trace)]
+    reads = snap.readings(snap.decode_records(_frame(spark, rows)))
+    got = [(r.crt_dttm.strftime("%d %H:%M"), r.old_capacity, r.new_capacity)
+           for r in flow_reports.capacity_changes(reads).collect()]
+    assert got == [("02 09:04", 10, 12)]

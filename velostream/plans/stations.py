@@ -136,6 +136,11 @@ def station_rebalancing_candidates(spark: SparkSession, tables_dir: str) -> Data
     return reports.rebalancing_runs(reports.net_imbalance(flow_rows(spark, tables_dir)), 2)
 
 
+def station_capacity_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings where a station's rack capacity changed, with the old and new capacity."""
+    return reports.capacity_changes(snap.readings(station_records(spark, tables_dir)))
+
+
 def station_occupancy_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Average fill ratio of each station per day and hour."""
     return reports.occupancy_hourly(snap.readings(station_records(spark, tables_dir)))

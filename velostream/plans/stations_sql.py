@@ -193,3 +193,10 @@ runs AS (SELECT *, day_no - row_number() OVER (PARTITION BY stt_id, direction OR
 SELECT stt_id, direction, min(ymd) AS first_ymd, max(ymd) AS last_ymd, count(*) AS n_days,
        CAST(sum(net) AS BIGINT) AS net
 FROM runs GROUP BY stt_id, direction, run HAVING count(*) >= 2"""
+
+STATION_CAPACITY_CHANGES_SQL = "WITH " + STATION_RECORDS.strip() + """
+SELECT stt_id, crt_dttm, old_capacity, tot_rack_cnt AS new_capacity FROM (
+  SELECT *, last_value(tot_rack_cnt IGNORE NULLS) OVER (PARTITION BY stt_id ORDER BY crt_dttm
+              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS old_capacity
+  FROM readings)
+WHERE tot_rack_cnt IS NOT NULL AND old_capacity IS NOT NULL AND tot_rack_cnt <> old_capacity"""
