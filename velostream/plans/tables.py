@@ -40,13 +40,13 @@ def compact_partitions(spark: SparkSession, name: str, partition_cols: list[str]
 
 
 def station_flow_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the hourly table from many small appends, then compact it to one file per hour."""
+    """Build the hourly table as many small files, then compact it to one file per hour."""
     configure(spark)
     flows = flow_rows(spark, tables_dir).select(*snap.FLOW_COLUMNS)
     location = run_folder(spark, "station_flow_compaction") + "/table"
-    # Four appends of disjoint slices leave several small files in many hour folders.
-    for k in range(4):
-        write_partitioned(flows.filter(F.abs(F.hash("stt_id", "crt_dttm")) % 4 == k), location, ["ymd", "hh"])
+    # Writing from tasks split by station (as a stream's micro-batches would) leaves several
+    # small files in most hour folders.
+    flows.repartition(4, "stt_id").write.mode("append").partitionBy("ymd", "hh").parquet(location)
     name = f"{FLOW_DATABASE}.{unique_name('flows')}"
     create_external_table(spark, name, FLOW_TABLE_DDL, location, ["ymd", "hh"])
     register_partitions(spark, name)
