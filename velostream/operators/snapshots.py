@@ -217,10 +217,19 @@ def flows(reads_prev: DataFrame, baseline: str = "zero") -> DataFrame:
                 ymd(F.col("crt_dttm")).alias("ymd"), hh(F.col("crt_dttm")).alias("hh")))
 
 
+def placed_readings(records: DataFrame) -> DataFrame:
+    """Readings with their segment, written once to the shared checkpoint folder.
+
+    The look-back reads the readings twice (rows and per-bucket summaries, which Catalyst prunes
+    differently, so no shuffle can be shared); reading a written copy twice costs far less than
+    parsing and deduplicating the feed twice.
+    """
+    return materialize(with_segments(readings(records), segment_table(records)))
+
+
 def flows_from_records(records: DataFrame, baseline: str = "zero") -> DataFrame:
     """Records of the station feed to flow rows (see :func:`flows`)."""
-    segs = segment_table(records)
-    return flows(with_previous_level(with_segments(readings(records), segs)), baseline)
+    return flows(with_previous_level(placed_readings(records)), baseline)
 
 
 def latest_levels(reads: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from velostream.operators import flow_reports as reports
 from velostream.operators import snapshots as snap
+from velostream.operators.layout import materialize
 from velostream.sinks import messages
 from velostream.sinks.files import materialize_to
 from velostream.session import configure, run_folder, unique_name
@@ -63,9 +64,7 @@ def feed_outage_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def station_previous_level(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each reading with the station's previous known level in the same feed segment."""
-    records = station_records(spark, tables_dir)
-    segs = snap.segment_table(records)
-    prev = snap.with_previous_level(snap.with_segments(snap.readings(records), segs))
+    prev = snap.with_previous_level(snap.placed_readings(station_records(spark, tables_dir)))
     return prev.select("stt_id", "crt_dttm", "tot_prk_cnt", "prev_prk_cnt", "seg_no", "gap_seconds")
 
 
@@ -138,7 +137,7 @@ def station_rebalancing_candidates(spark: SparkSession, tables_dir: str) -> Data
 
 def station_capacity_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings where a station's rack capacity changed, with the old and new capacity."""
-    return reports.capacity_changes(snap.readings(station_records(spark, tables_dir)))
+    return reports.capacity_changes(materialize(snap.readings(station_records(spark, tables_dir))))
 
 
 def station_occupancy_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,9 +147,7 @@ def station_occupancy_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def station_empty_full_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seconds each station spent empty or full per day."""
-    records = station_records(spark, tables_dir)
-    reads_seg = snap.with_segments(snap.readings(records), snap.segment_table(records))
-    return reports.empty_full_time(reads_seg)
+    return reports.empty_full_time(snap.placed_readings(station_records(spark, tables_dir)))
 
 
 def station_feed_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
