@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from velostream.operators import snapshots as snap
 from velostream.operators.layout import persisted
 from velostream.sinks.tables import create_external_table, register_partitions
-from velostream.streaming.epochs import append_epoch, latest_epoch, read_epochs
+from velostream.streaming.epochs import append_epoch, epoch_rows, latest_epoch, read_epochs
 
 LEVELS_SCHEMA = T.StructType([T.StructField("stt_id", T.StringType()), T.StructField("lst_prk_cnt", T.IntegerType()),
                               T.StructField("lst_dttm", T.TimestampType())])
@@ -64,8 +64,9 @@ def _seed_readings(levels: DataFrame, position: DataFrame) -> DataFrame:
 def process_batch(batch: DataFrame, epoch_id: int, paths: FlowStreamPaths, baseline: str = "zero") -> None:
     """Compute one micro-batch of the flow stream (see the module description)."""
     spark = batch.sparkSession
-    position = latest_epoch(spark, paths.position, POSITION_SCHEMA, before=epoch_id)
-    levels = latest_epoch(spark, paths.levels, LEVELS_SCHEMA, before=epoch_id)
+    # Every epoch rewrites the whole (small) state, so the previous epoch's folder is all it needs.
+    position = epoch_rows(spark, paths.position, POSITION_SCHEMA, epoch_id - 1)
+    levels = epoch_rows(spark, paths.levels, LEVELS_SCHEMA, epoch_id - 1)
     pos = F.broadcast(position.withColumnRenamed("seg_start", "_s0").withColumnRenamed("feed_last_ts", "_last"))
 
     records = snap.decode_records(batch)
