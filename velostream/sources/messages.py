@@ -69,12 +69,14 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_
 
 
 def stream_kafka(spark: SparkSession, servers: str, topics: str, starting: str = "earliest",
-                 max_offsets: int | None = None, fail_on_data_loss: bool = False) -> DataFrame:
+                 max_offsets: int | None = None, fail_on_data_loss: bool = False,
+                 min_partitions: int | None = None) -> DataFrame:
     """Subscribe to Kafka topics (needs the Kafka connector on the cluster's classpath).
 
     ``starting`` is ``earliest``, ``latest`` or Kafka's JSON offsets map; it applies only when
     the query has no checkpoint yet. ``fail_on_data_loss=False`` keeps the query running when
-    unread records have expired from the brokers.
+    unread records have expired from the brokers. ``min_partitions`` splits large topic
+    partitions into more read tasks than the topic has partitions.
     """
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", servers)
@@ -83,6 +85,8 @@ def stream_kafka(spark: SparkSession, servers: str, topics: str, starting: str =
               .option("failOnDataLoss", str(fail_on_data_loss).lower()))
     if max_offsets:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets))
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
     return reader.load()
 
 
