@@ -15,6 +15,7 @@ from velostream.operators import offsets
 from velostream.session import configure, run_folder
 from velostream.sources.messages import decode, read_message_tables, read_messages, stream_table, table_path
 from velostream.streaming import progress, totals
+from velostream.streaming.run import start as start_query
 
 MESSAGE_TABLES = ["station_feed", "dock_increments", "person_feed", "name_feed", "people_feed"]
 
@@ -67,8 +68,8 @@ def feed_tolerate_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
     run = run_folder(spark, "feed_tolerate_loss")
     stream = decode(stream_table(spark, tables_dir, "station_feed", tolerate_missing=True))
-    q = (stream.writeStream.format("parquet").option("path", run + "/out")
-         .option("checkpointLocation", run + "/checkpoint").trigger(availableNow=True).start())
+    q = start_query(stream.writeStream.format("parquet").option("path", run + "/out")
+                    .option("checkpointLocation", run + "/checkpoint").trigger(availableNow=True), spark)
     q.awaitTermination()
     return spark.read.parquet(run + "/out")
 

@@ -30,6 +30,7 @@ from velostream.operators import snapshots as snap
 from velostream.operators.layout import persisted
 from velostream.sinks.tables import create_external_table, register_partitions
 from velostream.streaming.epochs import append_epoch, epoch_rows, latest_epoch, read_epochs
+from velostream.streaming.run import start
 
 LEVELS_SCHEMA = T.StructType([T.StructField("stt_id", T.StringType()), T.StructField("lst_prk_cnt", T.IntegerType()),
                               T.StructField("lst_dttm", T.TimestampType())])
@@ -117,9 +118,9 @@ def process_batch(batch: DataFrame, epoch_id: int, paths: FlowStreamPaths, basel
 
 def start_flow_stream(messages: DataFrame, paths: FlowStreamPaths, baseline: str = "zero") -> StreamingQuery:
     """Start the incremental flow query over a stream of station-feed messages."""
-    return (messages.writeStream.option("checkpointLocation", paths.checkpoint)
+    return start(messages.writeStream.option("checkpointLocation", paths.checkpoint)
             .foreachBatch(lambda batch, epoch: process_batch(batch, epoch, paths, baseline))
-            .trigger(availableNow=True).start())
+            .trigger(availableNow=True), messages.sparkSession)
 
 
 def register_flow_table(spark: SparkSession, name: str, paths: FlowStreamPaths) -> DataFrame:

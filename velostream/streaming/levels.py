@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from velostream.operators import snapshots as snap
 from velostream.streaming.epochs import append_epoch, latest_per_key
+from velostream.streaming.run import start
 
 LATEST_SCHEMA = T.StructType([T.StructField("stt_id", T.StringType()), T.StructField("lst_prk_cnt", T.IntegerType()),
                               T.StructField("crt_dttm", T.TimestampType())])
@@ -28,9 +29,9 @@ def start_latest_levels(messages: DataFrame, out_path: str, checkpoint: str) ->
     latest = (recs.groupBy("stt_id")
               .agg(F.max_by(F.struct("tot_prk_cnt", "crt_dttm"), order).alias("s"))
               .select("stt_id", F.col("s.tot_prk_cnt").alias("lst_prk_cnt"), F.col("s.crt_dttm").alias("crt_dttm")))
-    return (latest.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    return start(latest.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
             .foreachBatch(lambda batch, epoch: append_epoch(batch, out_path, epoch))
-            .trigger(availableNow=True).start())
+            .trigger(availableNow=True), messages.sparkSession)
 
 
 def current_latest_levels(spark: SparkSession, out_path: str) -> DataFrame:

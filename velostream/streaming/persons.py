@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from velostream.operators import persons
 from velostream.sinks.tables import create_external_table, quote_name, table_partitions
 from velostream.streaming.epochs import append_epoch
+from velostream.streaming.run import start
 
 PERSON_TABLE_DDL = ("topic STRING, `partition` INT, `offset` BIGINT, name STRING, country STRING, "
                     "city STRING, age INT, epoch_id BIGINT")
@@ -41,8 +42,8 @@ def start_person_ingest(messages: DataFrame, table: str, rejects_path: str, chec
          .withColumn("epoch_id", F.lit(epoch_id).cast("bigint"))
          .write.mode("append").partitionBy("epoch_id").saveAsTable(table))
 
-    return (messages.writeStream.option("checkpointLocation", checkpoint)
-            .foreachBatch(on_batch).trigger(availableNow=True).start())
+    return start(messages.writeStream.option("checkpointLocation", checkpoint)
+            .foreachBatch(on_batch).trigger(availableNow=True), messages.sparkSession)
 
 
 def read_person_table(spark: SparkSession, table: str) -> DataFrame:
@@ -78,5 +79,5 @@ def start_microbatch_sql(messages: DataFrame, view: str, out_path: str, checkpoi
             source = quote_name(view)
         append_epoch(spark.sql(MICROBATCH_FIELDS_SQL.format(view=source)), out_path, epoch_id)
 
-    return (messages.writeStream.option("checkpointLocation", checkpoint)
-            .foreachBatch(on_batch).trigger(availableNow=True).start())
+    return start(messages.writeStream.option("checkpointLocation", checkpoint)
+            .foreachBatch(on_batch).trigger(availableNow=True), messages.sparkSession)

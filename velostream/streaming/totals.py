@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from velostream.operators import increments as inc
 from velostream.streaming.epochs import append_epoch, latest_per_key
+from velostream.streaming.run import start
 
 
 def start_running_totals(messages: DataFrame, totals_path: str, checkpoint: str,
@@ -27,7 +28,7 @@ def start_running_totals(messages: DataFrame, totals_path: str, checkpoint: str,
               .foreachBatch(lambda batch, epoch: append_epoch(batch, totals_path, epoch)))
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start(writer, messages.sparkSession)
 
 
 def current_totals(spark: SparkSession, totals_path: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from velostream.operators import names
 from velostream.streaming.epochs import append_epoch, latest_epoch, latest_per_key
+from velostream.streaming.run import start
 
 WINDOW_COUNT_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
@@ -31,9 +32,9 @@ def start_people_window_count(messages: DataFrame, out_path: str, checkpoint: st
               .agg(F.count("*").alias("count"))
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       "NAME", "count"))
-    return (counts.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
+    return start(counts.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
             .foreachBatch(lambda batch, epoch: append_epoch(batch, out_path, epoch))
-            .trigger(availableNow=True).start())
+            .trigger(availableNow=True), messages.sparkSession)
 
 
 def final_window_counts(spark: SparkSession, out_path: str) -> DataFrame:
@@ -52,9 +53,9 @@ def start_name_running_count(messages: DataFrame, out_path: str, checkpoint: str
     the checkpoint. Each batch's full table is written under its epoch.
     """
     counts = names.name_counts(names.explode_names(messages))
-    return (counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+    return start(counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
             .foreachBatch(lambda batch, epoch: append_epoch(batch, out_path, epoch))
-            .trigger(availableNow=True).start())
+            .trigger(availableNow=True), messages.sparkSession)
 
 
 def final_name_counts(spark: SparkSession, out_path: str) -> DataFrame:
@@ -65,6 +66,6 @@ def final_name_counts(spark: SparkSession, out_path: str) -> DataFrame:
 def start_name_window_count(messages: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
     """Names per five-minute event-time window in complete mode: no row is ever late."""
     counts = names.window_counts(names.explode_names(messages))
-    return (counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
+    return start(counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
             .foreachBatch(lambda batch, epoch: append_epoch(batch, out_path, epoch))
-            .trigger(availableNow=True).start())
+            .trigger(availableNow=True), messages.sparkSession)
