@@ -28,8 +28,12 @@ def people_explode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def name_window_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Names per five-minute event-time window, with no lateness limit."""
-    return names.window_counts(names.explode_names(_messages(spark, tables_dir, "name_feed")))
+    """Names per five-minute event-time window with no lateness limit (a complete-mode stream)."""
+    configure(spark)
+    run = run_folder(spark, "name_window_count")
+    q = windows.start_name_window_count(stream_table(spark, tables_dir, "name_feed"), run + "/out", run + "/checkpoint")
+    q.awaitTermination()
+    return windows.final_complete_counts(spark, run + "/out")
 
 
 def name_window_top3(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,8 +53,14 @@ def name_feed_lateness_report(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def people_window_count_complete(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """People per name and window as complete mode reports it: nothing is dropped."""
-    return names.window_counts(names.explode_people(_messages(spark, tables_dir, "people_feed")))
+    """People per name and window from a complete-mode stream: with the one-hour watermark
+    declared, complete mode still keeps every occurrence."""
+    configure(spark)
+    run = run_folder(spark, "people_window_count_complete")
+    q = windows.start_people_window_count(stream_table(spark, tables_dir, "people_feed"), run + "/out",
+                                          run + "/checkpoint", mode="complete")
+    q.awaitTermination()
+    return windows.final_complete_counts(spark, run + "/out")
 
 
 def _people_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

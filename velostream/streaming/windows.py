@@ -69,3 +69,8 @@ def start_name_window_count(messages: DataFrame, out_path: str, checkpoint: str)
     return start(counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
             .foreachBatch(lambda batch, epoch: append_epoch(batch, out_path, epoch))
             .trigger(availableNow=True), messages.sparkSession)
+
+
+def final_complete_counts(spark: SparkSession, out_path: str) -> DataFrame:
+    """The full window-count table emitted by the latest batch of a complete-mode query."""
+    return latest_epoch(spark, out_path, WINDOW_COUNT_SCHEMA)
