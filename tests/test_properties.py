@@ -68,3 +68,23 @@ def test_flows_add_up_to_level_change(spark, feed):
     for (sid, seg), grp in reads.sort_values("crt_dttm").groupby(["stt_id", "seg_no"]):
         f = flows[(flows.stt_id == sid) & (flows.seg_no == seg)]
         assert int(f.return_cnt.sum() - f.rent_cnt.sum()) == int(grp.tot_prk_cnt.iloc[-1] - grp.tot_prk_cnt.iloc[0])
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(feeds, st.lists(st.integers(1, 30), min_size=1, max_size=2))
+def test_incremental_flows_equal_one_shot_for_ordered_input(spark, scratch, feed, cuts):
+    from tests.test_streams import _write_batches
+    from velostream.sources.messages import stream_messages
+    from velostream.streaming import flows as flow_stream
+
+    rows = _rows([(gap, [(sid, lvl, False) for sid, lvl, _ in readings]) for gap, readings in feed])
+    points = sorted({min(c, len(rows)) for c in cuts})
+    bounds = [0, *points, len(rows)]
+    batches = [rows[a:b] for a, b in zip(bounds, bounds[1:]) if b > a]
+    folder = _write_batches(spark, scratch, batches)
+    paths = flow_stream.FlowStreamPaths(f"{scratch}/pflow-{uuid.uuid4().hex[:8]}")
+    flow_stream.start_flow_stream(stream_messages(spark, folder, 1), paths).awaitTermination()
+    name = f"velostream.prop_{uuid.uuid4().hex[:8]}"
+    got = spark_rows(flow_stream.register_flow_table(spark, name, paths))
+    want = spark_rows(snap.flows_from_records(snap.decode_records(spark.createDataFrame(rows, MESSAGE_DDL)), "zero"))
+    assert_same_rows(got, want)
