@@ -240,3 +240,18 @@ def test_capacity_changes_on_built_rows(spark):
     got = [(r.crt_dttm.strftime("%d %H:%M"), r.old_capacity, r.new_capacity)
            for r in flow_reports.capacity_changes(reads).collect()]
     assert got == [("02 09:04", 10, 12)]
+
+
+def test_flow_stream_resumes_after_restart(spark, scratch):
+    rows = _snapshot_rows()
+    folder = _write_batches(spark, scratch, [rows[:4], rows[4:10]])
+    paths = flows.FlowStreamPaths(f"{scratch}/restart-{uuid.uuid4().hex[:8]}")
+    flows.start_flow_stream(stream_messages(spark, folder, 1), paths).awaitTermination()
+    # New readings land after the stop; a new query on the same checkpoint picks up from there.
+    later = _write_batches(spark, scratch, [rows[10:]])
+    for f in os.listdir(later):
+        os.replace(f"{later}/{f}", f"{folder}/z{f}")
+        os.utime(f"{folder}/z{f}", (1_800_000_000, 1_800_000_000))
+    flows.start_flow_stream(stream_messages(spark, folder, 1), paths).awaitTermination()
+    out = flows.register_flow_table(spark, f"velostream.restart_{uuid.uuid4().hex[:6]}", paths)
+    assert _as_dict(out) == ZERO
