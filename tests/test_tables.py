@@ -80,3 +80,16 @@ def test_typed_seeds(spark, small):
 def test_person_ingest_table_matches_rows(spark, small):
     assert_same_rows(spark_rows(persons.person_json_ingest(spark, small)),
                      spark_rows(persons.person_rows(spark, small)))
+
+
+def test_replayed_ingest_epoch_adds_nothing(spark, small, scratch):
+    import uuid
+
+    from velostream.streaming import persons as person_stream
+    table = f"people.replay_{uuid.uuid4().hex[:8]}"
+    person_stream.create_person_table(spark, table, f"{scratch}/replay-{uuid.uuid4().hex[:8]}")
+    batch = read_messages(spark, f"{small}/person_feed.parquet")
+    for _ in range(2):
+        person_stream.ingest_batch(batch, 0, table, f"{scratch}/replay-rejects-{uuid.uuid4().hex[:8]}")
+    got = person_stream.read_person_table(spark, table)
+    assert_same_rows(spark_rows(got), spark_rows(persons.person_rows(spark, small)))

@@ -24,26 +24,30 @@ def _epoch_done(spark: SparkSession, name: str, epoch_id: int) -> bool:
     return any(p.get("epoch_id") == str(epoch_id) for p in table_partitions(spark, name))
 
 
-def start_person_ingest(messages: DataFrame, table: str, rejects_path: str, checkpoint: str) -> StreamingQuery:
-    """Append each micro-batch's valid person rows to ``table`` by column name.
+def ingest_batch(batch: DataFrame, epoch_id: int, table: str, rejects_path: str) -> None:
+    """Append one micro-batch's valid person rows to ``table``; reject the rest.
 
     Rows of epoch ``n`` land in the table's ``epoch_id=n`` partition. An epoch that already has
     its partition was committed by an earlier attempt and is skipped, so a replayed batch adds
-    no duplicate rows. Records that are not JSON objects go to ``rejects_path``.
+    no duplicate rows.
     """
-    def on_batch(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        if _epoch_done(spark, table, epoch_id):
-            return
-        flat = persons.flatten(batch)
-        append_epoch(flat.filter(~F.col("valid_json")).select("topic", "partition", "offset", "raw_value"),
-                     rejects_path, epoch_id)
-        (flat.filter("valid_json").select(*persons.PERSON_COLUMNS)
-         .withColumn("epoch_id", F.lit(epoch_id).cast("bigint"))
-         .write.mode("append").partitionBy("epoch_id").saveAsTable(table))
+    spark = batch.sparkSession
+    if _epoch_done(spark, table, epoch_id):
+        return
+    flat = persons.flatten(batch)
+    append_epoch(flat.filter(~F.col("valid_json")).select("topic", "partition", "offset", "raw_value"),
+                 rejects_path, epoch_id)
+    (flat.filter("valid_json").select(*persons.PERSON_COLUMNS)
+     .withColumn("epoch_id", F.lit(epoch_id).cast("bigint"))
+     .write.mode("append").partitionBy("epoch_id").saveAsTable(table))
 
+
+def start_person_ingest(messages: DataFrame, table: str, rejects_path: str, checkpoint: str) -> StreamingQuery:
+    """Append each micro-batch's valid person rows to ``table`` by column name (see
+    :func:`ingest_batch`); records that are not JSON objects go to ``rejects_path``."""
     return start(messages.writeStream.option("checkpointLocation", checkpoint)
-            .foreachBatch(on_batch).trigger(availableNow=True), messages.sparkSession)
+                 .foreachBatch(lambda batch, epoch: ingest_batch(batch, epoch, table, rejects_path))
+                 .trigger(availableNow=True), messages.sparkSession)
 
 
 def read_person_table(spark: SparkSession, table: str) -> DataFrame:
