@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from velostream.functions.json import utf8
 from velostream.operators import offsets
 from velostream.session import configure, run_folder
-from velostream.sources.messages import decode, read_message_tables, read_messages, stream_table, table_path
+from velostream.sources.messages import decode, read_message_tables, stream_table, table_path
 from velostream.streaming import progress, totals
 from velostream.streaming.run import start as start_query
 
+# The five message logs. Jobs about "the message stream" subscribe to all of them at once; each
+# log is its own topic, so (topic, partition, offset) still names one record.
 MESSAGE_TABLES = ["station_feed", "dock_increments", "person_feed", "name_feed", "people_feed"]
 
 
@@ -72,7 +74,3 @@ def feed_tolerate_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
                     .option("checkpointLocation", run + "/checkpoint").trigger(availableNow=True), spark)
     q.awaitTermination()
     return spark.read.parquet(run + "/out")
-
-
-def read_station_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_messages(spark, table_path(tables_dir, "station_feed"))
