@@ -28,3 +28,19 @@ def test_matches_reference_sql(spark, data_root, scale, name, job, sql):
     got = spark_rows(job(spark, tables_dir))
     want = duckdb_rows(tables_dir, ["dock_increments"], sql)
     assert_same_rows(got, want)
+
+
+def test_merge_totals_accumulates_batches(spark):
+    from velostream.operators import increments as inc
+    schema = "stt_id STRING, base_dt STRING, rent_cnt BIGINT, return_cnt BIGINT"
+    state = spark.createDataFrame([], schema)
+    # Made-up increments: a repeated key inside one batch, a null count and a half-null key.
+    batches = [[("A", "d1", 10, 1), ("B", "d1", 0, 4)],
+               [("A", "d1", 1, 0), ("A", "d1", 2, 0), (None, "d1", 3, 3)],
+               [("A", "d2", 5, 5)]]
+    for rows in batches:
+        step = spark.createDataFrame(rows, schema).groupBy("stt_id", "base_dt").sum("rent_cnt", "return_cnt") \
+            .toDF("stt_id", "base_dt", "rent_cnt", "return_cnt")
+        state = inc.merge_totals(state, step)
+    got = {(r.stt_id, r.base_dt): (r.rent_cnt, r.return_cnt) for r in state.collect()}
+    assert got == {("A", "d1"): (13, 1), ("B", "d1"): (0, 4), (None, "d1"): (3, 3), ("A", "d2"): (5, 5)}
