@@ -30,7 +30,7 @@ feeds = st.lists(
     min_size=2, max_size=12)
 
 
-def _rows(feed, allow_null=True):
+def _rows(feed, allow_null=True, arrival_step=None):
     t = dt.datetime(2024, 1, 1, 23, 30)
     rows, offset = [], 0
     for gap, readings in feed:
@@ -41,7 +41,8 @@ def _rows(feed, allow_null=True):
             key = json.dumps({"STT_ID": sid, "CRT_DTTM": t.strftime("%Y-%m-%d %H:%M:%S")}).encode()
             value = json.dumps({"STT_NM": sid, "TOT_RACK_CNT": 20, "TOT_PRK_CNT": level}).encode()
             for _ in range(2 if resend else 1):
-                rows.append((key, value, "t", 0, offset, t + dt.timedelta(seconds=offset % 7), 0))
+                lag = dt.timedelta(seconds=offset % 7) if arrival_step is None else arrival_step * offset
+                rows.append((key, value, "t", 0, offset, t + lag, 0))
                 offset += 1
     return rows
 
@@ -77,7 +78,15 @@ def test_incremental_flows_equal_one_shot_for_ordered_input(spark, scratch, feed
     from velostream.sources.messages import stream_messages
     from velostream.streaming import flows as flow_stream
 
-    rows = _rows([(gap, [(sid, lvl, False) for sid, lvl, _ in readings]) for gap, readings in feed])
+    # Ordered input: arrivals follow offsets, and a redelivery repeats its reading exactly (so one
+    # station has one level per snapshot), which is what producer retries send.
+    ordered = []
+    for gap, readings in feed:
+        seen = {}
+        for sid, lvl, resend in readings:
+            seen.setdefault(sid, (sid, lvl, resend))
+        ordered.append((gap, list(seen.values())))
+    rows = _rows(ordered, arrival_step=dt.timedelta(milliseconds=1))
     points = sorted({min(c, len(rows)) for c in cuts})
     bounds = [0, *points, len(rows)]
     batches = [rows[a:b] for a, b in zip(bounds, bounds[1:]) if b > a]

@@ -255,3 +255,16 @@ def test_flow_stream_resumes_after_restart(spark, scratch):
     flows.start_flow_stream(stream_messages(spark, folder, 1), paths).awaitTermination()
     out = flows.register_flow_table(spark, f"velostream.restart_{uuid.uuid4().hex[:6]}", paths)
     assert _as_dict(out) == ZERO
+
+
+def test_flow_stream_takes_a_redelivered_null_reading_once(spark, scratch):
+    rows = _snapshot_rows()
+    # The 10:00:00 reading of A has a null level; its redelivery lands in the next batch.
+    again = rows[6]
+    resent = (again[0], again[1], again[2], again[3], 100, again[5] + dt.timedelta(seconds=1), 0)
+    folder = _write_batches(spark, scratch, [rows[:7], [resent, *rows[7:]]])
+    paths = flows.FlowStreamPaths(f"{scratch}/redeliver-{uuid.uuid4().hex[:8]}")
+    flows.start_flow_stream(stream_messages(spark, folder, 1), paths).awaitTermination()
+    out = flows.register_flow_table(spark, f"velostream.redeliver_{uuid.uuid4().hex[:6]}", paths)
+    assert out.count() == len(ZERO)
+    assert _as_dict(out) == ZERO

@@ -32,8 +32,10 @@ from velostream.sinks.tables import create_external_table, register_partitions
 from velostream.streaming.epochs import append_epoch, epoch_rows, latest_epoch, read_epochs
 from velostream.streaming.run import start
 
+# Per remembered station: its last non-null level and that reading's time, and the time of its
+# last reading of any kind (a null level is still a reading that must not be taken twice).
 LEVELS_SCHEMA = T.StructType([T.StructField("stt_id", T.StringType()), T.StructField("lst_prk_cnt", T.IntegerType()),
-                              T.StructField("lst_dttm", T.TimestampType())])
+                              T.StructField("lst_dttm", T.TimestampType()), T.StructField("last_seen", T.TimestampType())])
 POSITION_SCHEMA = T.StructType([T.StructField("feed_last_ts", T.TimestampType()),
                                 T.StructField("seg_start", T.TimestampType())])
 FLOW_TABLE_DDL = ("stt_id STRING, stt_nm STRING, rent_cnt INT, return_cnt INT, lst_prk_cnt INT, "
@@ -55,11 +57,12 @@ def _seed_readings(levels: DataFrame, position: DataFrame) -> DataFrame:
     """Remembered levels as readings at their own times, in the continuing segment (0)."""
     seeded = levels.join(F.broadcast(position), F.lit(True), "inner")
     return seeded.select(
-        "stt_id", F.col("lst_dttm").alias("crt_dttm"), F.lit(None).cast("string").alias("stt_nm"),
+        "stt_id", F.coalesce("lst_dttm", "last_seen").alias("crt_dttm"), F.lit(None).cast("string").alias("stt_nm"),
         F.lit(None).cast("int").alias("tot_rack_cnt"), F.col("lst_prk_cnt").alias("tot_prk_cnt"),
         F.lit(None).cast("string").alias("stt_lttd"), F.lit(None).cast("string").alias("stt_lgtd"),
         F.lit(None).cast("timestamp").alias("arrived"), F.lit(None).cast("bigint").alias("gap_seconds"),
-        F.lit(0).cast("bigint").alias("seg_no"), "seg_start", F.lit(True).alias("_seed"))
+        F.lit(0).cast("bigint").alias("seg_no"), "seg_start", F.lit(True).alias("_seed"),
+        F.col("last_seen").alias("_seen"))
 
 
 def process_batch(batch: DataFrame, epoch_id: int, paths: FlowStreamPaths, baseline: str = "zero") -> None:
@@ -74,10 +77,10 @@ def process_batch(batch: DataFrame, epoch_id: int, paths: FlowStreamPaths, basel
     # A reading is accepted when no segment is open yet, or when it falls in the open segment and
     # is newer than its station's remembered reading; anything else is late.
     reads = (snap.readings(records).join(pos, F.lit(True), "left")
-             .join(levels.select("stt_id", "lst_dttm"), "stt_id", "left"))
+             .join(levels.select("stt_id", "last_seen"), "stt_id", "left"))
     ok = (F.col("_last").isNull()
           | ((F.col("crt_dttm") >= F.col("_s0"))
-             & (F.col("lst_dttm").isNull() | (F.col("crt_dttm") > F.col("lst_dttm")))))
+             & (F.col("last_seen").isNull() | (F.col("crt_dttm") > F.col("last_seen")))))
     reads = reads.withColumn("_ok", ok)
     append_epoch(reads.filter(~F.col("_ok")).select("stt_id", "crt_dttm", F.lit("late").alias("reason")),
                  paths.rejects, epoch_id)
@@ -96,7 +99,8 @@ def process_batch(batch: DataFrame, epoch_id: int, paths: FlowStreamPaths, basel
     seg_cols = segs.withColumnRenamed("ts", "crt_dttm")
     placed = (accepted.select(*snap.READING_COLUMNS, "_s0").join(seg_cols, "crt_dttm", "left")
               .select(*snap.READING_COLUMNS, "gap_seconds", F.coalesce("seg_no", F.lit(0).cast("bigint")).alias("seg_no"),
-                      F.coalesce("seg_start", "_s0").alias("seg_start"), F.lit(False).alias("_seed")))
+                      F.coalesce("seg_start", "_s0").alias("seg_start"), F.lit(False).alias("_seed"),
+                      F.lit(None).cast("timestamp").alias("_seen")))
     prev = snap.with_previous_level(placed.unionByName(_seed_readings(levels, position)))
     # The batch's readings feed three outputs (flows, levels, position); compute them once.
     with persisted(prev), persisted(segs):
@@ -109,9 +113,10 @@ def process_batch(batch: DataFrame, epoch_id: int, paths: FlowStreamPaths, basel
                         F.max("seg_no").alias("_last_seg"))
         new_position = last.filter(F.col("feed_last_ts").isNotNull()).select("feed_last_ts", "seg_start")
         in_last = prev.join(F.broadcast(last.select("_last_seg")), F.col("seg_no") == F.col("_last_seg"))
-        new_levels = (in_last.filter(F.col("tot_prk_cnt").isNotNull()).groupBy("stt_id")
-                      .agg(F.max_by("tot_prk_cnt", "crt_dttm").alias("lst_prk_cnt"),
-                           F.max("crt_dttm").alias("lst_dttm")))
+        known = F.when(F.col("tot_prk_cnt").isNotNull(), F.col("crt_dttm"))
+        new_levels = (in_last.groupBy("stt_id")
+                      .agg(F.max_by("tot_prk_cnt", known).alias("lst_prk_cnt"), F.max(known).alias("lst_dttm"),
+                           F.max(F.coalesce("_seen", "crt_dttm")).alias("last_seen")))
         append_epoch(new_levels, paths.levels, epoch_id)
         append_epoch(new_position, paths.position, epoch_id)
 
