@@ -97,3 +97,35 @@ def test_incremental_flows_equal_one_shot_for_ordered_input(spark, scratch, feed
     got = spark_rows(flow_stream.register_flow_table(spark, name, paths))
     want = spark_rows(snap.flows_from_records(snap.decode_records(spark.createDataFrame(rows, MESSAGE_DDL)), "zero"))
     assert_same_rows(got, want)
+
+
+increments = st.lists(
+    st.tuples(st.sampled_from(["A", "B", None]), st.sampled_from(["20240101", "20240102", None]),
+              st.one_of(st.none(), st.integers(0, 9), st.sampled_from(['"4"', '"3.7"', '"abc"'])),
+              st.one_of(st.none(), st.integers(0, 9))),
+    min_size=1, max_size=20)
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(increments, st.integers(1, 19))
+def test_running_totals_stream_equals_batch(spark, scratch, incs, cut):
+    from tests.test_streams import _write_batches
+    from velostream.operators import increments as inc_ops
+    from velostream.sources.messages import stream_messages
+    from velostream.streaming import totals
+
+    rows = []
+    for i, (sid, day, rent, ret) in enumerate(incs):
+        rent_text = "null" if rent is None else str(rent)
+        ret_text = "null" if ret is None else str(ret)
+        value = '{"STT_ID": %s, "BASE_DT": %s, "RENT_CNT": %s, "RETURN_CNT": %s}' % (
+            json.dumps(sid), json.dumps(day), rent_text, ret_text)
+        rows.append((None, value.encode(), "t", 0, i, dt.datetime(2024, 1, 1) + dt.timedelta(seconds=i), 0))
+    k = min(cut, len(rows))
+    batches = [b for b in (rows[:k], rows[k:]) if b]
+    folder = _write_batches(spark, scratch, batches)
+    run = f"{scratch}/ptot-{uuid.uuid4().hex[:8]}"
+    totals.start_running_totals(stream_messages(spark, folder, 1), run + "/t", run + "/c").awaitTermination()
+    got = spark_rows(totals.current_totals(spark, run + "/t"))
+    want = spark_rows(inc_ops.totals(inc_ops.parse(spark.createDataFrame(rows, MESSAGE_DDL))))
+    assert_same_rows(got, want)
