@@ -93,3 +93,22 @@ def test_replayed_ingest_epoch_adds_nothing(spark, small, scratch):
         person_stream.ingest_batch(batch, 0, table, f"{scratch}/replay-rejects-{uuid.uuid4().hex[:8]}")
     got = person_stream.read_person_table(spark, table)
     assert_same_rows(spark_rows(got), spark_rows(persons.person_rows(spark, small)))
+
+
+def test_person_ingest_over_several_batches(spark, small, scratch):
+    import uuid
+
+    from tests.test_streams import _write_batches
+    from velostream.sources.messages import stream_messages
+    from velostream.streaming import persons as person_stream
+    rows = [tuple(r) for r in read_messages(spark, f"{small}/person_feed.parquet").orderBy("timestamp", "offset").collect()]
+    third = len(rows) // 3
+    folder = _write_batches(spark, scratch, [rows[:third], rows[third:2 * third], rows[2 * third:]])
+    tag = uuid.uuid4().hex[:8]
+    table = f"people.batches_{tag}"
+    person_stream.create_person_table(spark, table, f"{scratch}/pt-{tag}")
+    person_stream.start_person_ingest(stream_messages(spark, folder, 1), table, f"{scratch}/pr-{tag}",
+                                      f"{scratch}/pc-{tag}").awaitTermination()
+    assert spark.table(table).select("epoch_id").distinct().count() == 3
+    assert_same_rows(spark_rows(person_stream.read_person_table(spark, table)),
+                     spark_rows(persons.person_rows(spark, small)))
