@@ -112,3 +112,21 @@ def test_person_ingest_over_several_batches(spark, small, scratch):
     assert spark.table(table).select("epoch_id").distinct().count() == 3
     assert_same_rows(spark_rows(person_stream.read_person_table(spark, table)),
                      spark_rows(persons.person_rows(spark, small)))
+
+
+def test_offset_progress_across_batches(spark, small, scratch):
+    import uuid
+
+    from tests.test_streams import _write_batches
+    from velostream.sources.messages import stream_messages
+    from velostream.streaming import progress
+    msgs = read_messages(spark, f"{small}/dock_increments.parquet")
+    rows = [tuple(r) for r in msgs.orderBy("partition", "offset").collect()]
+    half = len(rows) // 2
+    folder = _write_batches(spark, scratch, [rows[:half], rows[half:]])
+    run = f"{scratch}/prog-{uuid.uuid4().hex[:8]}"
+    progress.start_offset_progress(stream_messages(spark, folder, 1), run + "/p", run + "/c").awaitTermination()
+    got = spark_rows(progress.current_progress(spark, run + "/p"))
+    want = spark_rows(msgs.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"),
+                                                            F.count("*").alias("n_records")))
+    assert_same_rows(got, want)
