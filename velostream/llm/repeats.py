@@ -22,41 +22,54 @@ from velostream.llm.jaccard import BASE, INVERSE, _mixed, _power, _sliced
 from velostream.llm.tables import read_table, written
 
 LENGTH = 200
-KEY = 16
+KEY = 80
 BATCH_BYTES = 1 << 19
 
 
+def _ranked(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order of the values, the rank of each, and the first row of each rank."""
+    order = np.argsort(values)
+    ordered = values[order]
+    differs = np.append(True, ordered[1:] != ordered[:-1])
+    ranks = np.empty(len(values), np.int64)
+    ranks[order] = np.cumsum(differs) - 1
+    return order, ranks, np.flatnonzero(differs)
+
+
 def repeated_windows(text: np.ndarray, length: int) -> np.ndarray:
     """Whether the ``length`` bytes from each place, read in a circle, also start elsewhere.
 
     The interval of the suffixes that begin with a string w, extended by the letter c before it,
     is the interval of cw: its ends are counts of c in the transform, found by binary search.
     """
-    n = len(text)
-    ranks, covered = text.astype(np.int64), 1
-    while covered < length:
-        pairs = ranks * (ranks.max() + 1) + np.roll(ranks, -covered)
-        ranks, covered = np.unique(pairs, return_inverse=True)[1].astype(np.int64), 2 * covered
-    order = np.argsort(ranks, kind="stable")
+    n, known = len(text), min(8, length)
+    around = np.concatenate([text, np.resize(text, known)]).astype(np.uint64)
+    ranks = np.zeros(n, np.uint64)
+    for k in range(known):
+        ranks = (ranks << np.uint64(8)) | around[k:k + n]
+    order, ranks, firsts = _ranked(ranks)
+    bounded = np.zeros(n + 1, bool)
+    bounded[firsts] = bounded[n] = True
+    low, high = firsts, np.append(firsts[1:], n)
+    covered = known
+    while covered < length and len(firsts) < n:
+        order, ranks, firsts = _ranked(ranks * n + np.roll(ranks, -covered))
+        covered *= 2
     transform = text[order - 1].astype(np.int64)
     places = np.sort(transform * (n + 1) + np.arange(n))  # by letter, then row
-    bounded = np.zeros(n + 1, bool)
-    bounded[[0, n]] = True
-    low, high = np.array([0]), np.array([n])
-    for common in range(length):
+    # The intervals of all strings of ``known`` bytes are at hand; each round adds a byte in front.
+    for _ in range(known, length):
         sizes = high - low
         owner = np.repeat(np.arange(len(low)), sizes)
         rows = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + low[owner]
         owner, letter = np.divmod(np.unique(owner * 256 + transform[rows]), 256)
-        start = np.searchsorted(places, letter * (n + 1) + low[owner])
         end = np.searchsorted(places, letter * (n + 1) + high[owner])
         new = ~bounded[end]
-        if common == 0:
-            new |= end == n  # the last interval has no boundary of its own to set
-        bounded[end] = True
-        low, high = start[new], end[new]
-        if not len(low):
+        if not new.any():
             break
+        start = np.searchsorted(places, letter[new] * (n + 1) + low[owner[new]])
+        bounded[end] = True
+        low, high = start, end[new]
     same = np.flatnonzero(~bounded[1:n]) + 1
     repeated = np.zeros(n, bool)
     repeated[order[same]] = repeated[order[same - 1]] = True
