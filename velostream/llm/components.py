@@ -19,6 +19,8 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     """
     edges = written(_downward(pairs.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))),
                     "component-edges")
+    if edges.isEmpty():
+        return edges.select(F.col("a").alias("id"), F.col("b").alias("component"))
     before = None
     for _ in range(MOST_PASSES):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))

@@ -181,6 +181,15 @@ def _verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "of_a", "of_b").mapInArrow(_verified, "a long, b long")
 
 
+def _between(pairs: DataFrame, joined: DataFrame) -> DataFrame:
+    """The pairs whose texts lie in different groups, with these groups."""
+    of_a = joined.withColumnsRenamed({"id": "a", "component": "in_a"})
+    of_b = joined.withColumnsRenamed({"id": "b", "component": "in_b"})
+    return (pairs.join(of_a, "a", "left").join(of_b, "b", "left")
+            .select("a", "b", F.coalesce("in_a", "a").alias("in_a"), F.coalesce("in_b", "b").alias("in_b"))
+            .filter("in_a <> in_b"))
+
+
 def similar_documents(documents: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id for ``documents`` (doc_id, text; other columns are left out).
 
@@ -205,12 +214,13 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     # First one likely link for each text, then only the pairs that these have not joined.
     likely = pairs.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
     links = written(_verify(likely, sets), "similar-links")
-    joined = connected_components(links)
-    apart = (pairs.join(joined.select(F.col("id").alias("a"), F.col("component").alias("of_a")), "a", "left")
-             .join(joined.select(F.col("id").alias("b"), F.col("component").alias("of_b")), "b", "left")
-             .filter("coalesce(of_a, a) <> coalesce(of_b, b)").select("a", "b").join(likely, ["a", "b"], "left_anti"))
-    reached = connected_components(links.unionByName(_verify(apart, sets)))
-    of_class = classes.join(reached, "id", "left").select(*the_set, F.coalesce("component", "id").alias("component_id"))
+    joined = written(connected_components(links), "joined-texts")
+    pairs_apart = _between(pairs, joined).join(likely, ["a", "b"], "left_anti").select("a", "b")
+    between = _between(written(_verify(pairs_apart, sets), "links-between"), joined).select(
+        F.col("in_a").alias("a"), F.col("in_b").alias("b"))
+    above = connected_components(between).withColumnsRenamed({"id": "group", "component": "above"})
+    of_class = (classes.join(joined, "id", "left").withColumn("group", F.coalesce("component", "id"))
+                .join(above, "group", "left").select(*the_set, F.coalesce("above", "group").alias("component_id")))
     return (linkable.join(of_class, the_set).select("doc_id", "n_shingles", "component_id")
             .unionByName(sketches.filter("doc_id is null or n_shingles = 0")
                          .select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))))

@@ -95,21 +95,30 @@ class SumOfSquaresPacker:
         """Fill the gaps of the fullest open windows with the pieces of the emptiest."""
         levels = [level for level in sorted(self.open, reverse=True) for _ in self.open[level]]
         windows = [(self._take(level), level) for level in levels]
-        keep = -(-sum(levels) // self.size)
+        keep = sum(levels) // self.size
         loose = [piece for window, _ in windows[keep:] for piece in window]
         for window, level in windows[:keep]:
-            while level < self.size and loose:
-                doc_id, start, ids, total = loose.pop()
-                fits = ids[:self.size - level]
-                window.append((doc_id, start, fits, total))
-                level += len(fits)
-                if len(fits) < len(ids):
-                    loose.append((doc_id, start + len(fits), ids[len(fits):], total))
+            self._fill(window, level, loose)
+            self._close(window)
+        if loose:
+            window: list[tuple] = []
+            level = self._fill(window, 0, loose)
             if finish:
                 self._close(window)
             else:
                 self._put(window, level)
 
+    def _fill(self, window: list[tuple], level: int, loose: list[tuple]) -> int:
+        """Move pieces from ``loose`` into a window until it is full or none are left."""
+        while level < self.size and loose:
+            doc_id, start, ids, total = loose.pop()
+            fits = ids[:self.size - level]
+            window.append((doc_id, start, fits, total))
+            level += len(fits)
+            if len(fits) < len(ids):
+                loose.append((doc_id, start + len(fits), ids[len(fits):], total))
+        return level
+
 
 def pack_documents(documents: DataFrame, tokenizer_file: str, size: int = 1024) -> DataFrame:
     """Pack ``documents`` (doc_id, text; other columns are left out) into sequences of ``size`` ids.
