@@ -13,21 +13,17 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_CORRUPT = "_corrupt_text"
-
 # An integer in JSON text: an optional minus sign followed by decimal digits.
 INTEGER_TEXT = r"^-?[0-9]+$"
 
 
 def parse_object(text: Column, fields: Iterable[str]) -> Column:
-    """Parse JSON text once into a struct of the named members as text plus a corrupt-text marker.
+    """Parse JSON text once into a struct of the named members as text; null unless it is one object.
 
     Select it as its own column and read it with :func:`object_ok` and :func:`member`, so the
     text is parsed once per record however many members are used.
     """
-    names = list(fields)
-    ddl = ", ".join(f"`{n}` STRING" for n in names) + f", `{_CORRUPT}` STRING"
-    return F.from_json(text, ddl, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+    return parse_schema(text, ", ".join(f"`{n}` STRING" for n in fields))
 
 
 def parsed_once(*parsed: Column) -> Column:
@@ -42,7 +38,7 @@ def parsed_once(*parsed: Column) -> Column:
 
 def object_ok(parsed: Column) -> Column:
     """True when a struct from :func:`parse_object` came from a JSON object."""
-    return parsed.isNotNull() & parsed[_CORRUPT].isNull()
+    return parsed.isNotNull()
 
 
 def member(parsed: Column, name: str) -> Column:
@@ -53,10 +49,11 @@ def member(parsed: Column, name: str) -> Column:
 def parse_schema(text: Column, ddl: str) -> Column:
     """Parse JSON text against a declared (possibly nested) schema with Spark's strict typing.
 
-    A quoted number does not fill an integer field, and malformed text gives a struct of nulls
-    (or null for null input), so callers see the declared types exactly.
+    A quoted number does not fill an integer field. The text is read as the only element of an
+    array: truncated text, or text after the object, spoils the array and gives null.
     """
-    return F.from_json(text, ddl, {"mode": "PERMISSIVE"})
+    one = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"ARRAY<STRUCT<{ddl}>>", {"mode": "PERMISSIVE"})
+    return F.when(F.size(one) == 1, F.get(one, F.lit(0)))
 
 
 def strict_int(text: Column) -> Column:

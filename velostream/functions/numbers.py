@@ -13,6 +13,6 @@ def uniform_int(lo: int, hi: int, seed: int | None = None) -> Column:
 
 
 def signed_split(diff: Column) -> tuple[Column, Column]:
-    """Split a difference into (fall, rise), both non-negative; a null difference gives 0 and 0."""
+    """Split a difference into (fall, rise), both non-negative; null, or too large to negate, gives 0."""
     return (F.coalesce(F.greatest(diff, F.lit(0)), F.lit(0)).cast("int"),
-            F.coalesce(F.greatest(-diff, F.lit(0)), F.lit(0)).cast("int"))
+            F.coalesce(F.greatest(F.try_subtract(F.lit(0), diff), F.lit(0)), F.lit(0)).cast("int"))

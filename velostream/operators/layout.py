@@ -1,4 +1,4 @@
-"""Reuse and physical layout: bounded broadcasts, lineage cuts, key clustering."""
+"""Reuse and physical layout: lineage cuts, key clustering."""
 
 from __future__ import annotations
 
@@ -10,10 +10,6 @@ from pyspark.sql import functions as F
 
 from velostream.session import ensure_rdd_checkpoint_dir
 
-# Largest derived lookup table (rows) shipped whole to every executor. Lookup tables here hold a
-# handful of fixed-width columns (< 64 bytes a row), so this keeps a broadcast under ~64 MB.
-MAX_BROADCAST_ROWS = 1_000_000
-
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the session's shared checkpoint folder and cut its lineage.
@@ -25,16 +21,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it is proven to hold at most ``max_rows`` rows.
-
-    Beyond the bound the caller's join falls back to a shuffle join (with AQE's skew handling).
-    Call it on a materialized table so the size check does not recompute the plan.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def cluster_by_key(df: DataFrame, n: int, key: str, out: str = "part_no") -> DataFrame:
     """Hash-partition rows by ``key`` into ``n`` partitions and label each row with its partition."""
     return df.repartition(n, key).withColumn(out, F.spark_partition_id())

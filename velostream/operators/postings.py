@@ -87,7 +87,7 @@ def jobs_per_company(postings: DataFrame) -> DataFrame:
     """Distinct jobs and distinct full-time jobs per company (null company excluded)."""
     per_job = (postings.filter(F.col("company_id").isNotNull())
                .groupBy("company_id", "job_id")
-               .agg(F.max(is_full_time(F.col("work_type")).cast("int")).alias("_ft")))
+               .agg(F.max(F.coalesce(is_full_time(F.col("work_type")), F.lit(False)).cast("int")).alias("_ft")))
     return per_job.groupBy("company_id").agg(F.count("*").alias("n_jobs"),
                                              F.sum("_ft").cast("bigint").alias("n_full_time"))
 

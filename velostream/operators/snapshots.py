@@ -26,8 +26,10 @@ from pyspark.sql import functions as F
 from velostream.functions.json import member, object_ok, parse_object, parsed_once, strict_int, utf8
 from velostream.functions.numbers import signed_split
 from velostream.functions.time import day_bucket, hh, parse_feed_time, seconds_between, ymd
-from velostream.operators.layout import broadcast_if_bounded, materialize
+from velostream.operators.layout import materialize
 from velostream.operators.sequence import carry_forward
+from velostream.session import run_folder
+from velostream.sinks.files import materialize_to
 
 # An outage longer than this many seconds (strictly) starts a new feed segment.
 MAX_SNAPSHOT_GAP_SECONDS = 600
@@ -172,7 +174,8 @@ def segments(times: DataFrame) -> DataFrame:
 
 def segment_table(records: DataFrame) -> DataFrame:
     """Feed segments as a materialized lookup table, broadcast when its size is proven small."""
-    return broadcast_if_bounded(materialize(segments(feed_times(records))))
+    path = run_folder(records.sparkSession, "feed_segments")
+    return materialize_to(segments(feed_times(records)), path)
 
 
 def segment_summary(segs: DataFrame) -> DataFrame:
@@ -200,7 +203,7 @@ def flows(reads_prev: DataFrame, baseline: str = "zero") -> DataFrame:
 
     ``baseline`` says what a station with no earlier level in its segment is compared with:
     ``zero`` or ``capacity`` (the reading's own rack capacity). A fall in level is rentals, a rise
-    is returns; a null difference gives 0 and 0.
+    is returns; a null difference, or one beyond the integer range, gives 0 and 0.
     """
     if baseline == "zero":
         prev = F.col("prev_prk_cnt")
@@ -208,7 +211,7 @@ def flows(reads_prev: DataFrame, baseline: str = "zero") -> DataFrame:
         prev = F.coalesce(F.col("prev_prk_cnt"), F.col("tot_rack_cnt"))
     else:
         raise ValueError(f"unknown baseline {baseline!r}")
-    rentals, returns = signed_split(prev - F.col("tot_prk_cnt"))
+    rentals, returns = signed_split(F.try_subtract(prev, F.col("tot_prk_cnt")))
     return (reads_prev.filter(F.col("crt_dttm") > F.col("seg_start"))
             .select(
                 "stt_id", "stt_nm", rentals.alias("rent_cnt"), returns.alias("return_cnt"),

@@ -64,8 +64,10 @@ def backfill(spark: SparkSession, tables_dir: str, name: str, start: datetime.da
     """
     lo, hi = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
     fresh = flow_rows(spark, tables_dir).filter((F.col("crt_dttm") >= lo) & (F.col("crt_dttm") < hi))
-    in_range = [p for p in table_partitions(spark, name)
-                if start <= datetime.datetime.strptime(p["ymd"] + p["hh"], "%Y%m%d%H") < end]
+    # Hours are named in the session's time zone, which the Python process need not share.
+    first, last = spark.range(1).select(*(F.date_format(
+        t + F.expr("INTERVAL '59:59.999999' MINUTE TO SECOND"), "yyyyMMddHH") for t in (lo, hi))).first()
+    in_range = [p for p in table_partitions(spark, name) if first <= p["ymd"] + p["hh"] < last]
     replace_partitions(spark, name, fresh.select(*snap.FLOW_COLUMNS), ["ymd", "hh"], version_root, clear=in_range)
     return spark.table(name).filter((F.col("crt_dttm") >= lo) & (F.col("crt_dttm") < hi))
 

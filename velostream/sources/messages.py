@@ -55,17 +55,20 @@ def stream_messages(spark: SparkSession, folder: str, max_files_per_trigger: int
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None,
                  tolerate_missing: bool = False) -> DataFrame:
-    """One message table file of ``tables_dir`` as a stream (other files in the folder are ignored).
+    """One message table of ``tables_dir`` as a stream: a single file or a folder of part files.
+
+    The path is given as a pattern that only the table matches, since the file source takes a
+    pattern for either form but a plain path for folders alone.
 
     ``tolerate_missing`` keeps the query running when a file listed for a batch has expired
     from storage before it is read (the file-source counterpart of ``failOnDataLoss=false``).
     """
-    reader = spark.readStream.schema(MESSAGE_DDL).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(MESSAGE_DDL)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if tolerate_missing:
         reader = reader.option("ignoreMissingFiles", "true")
-    return reader.parquet(tables_dir)
+    return reader.parquet(f"{tables_dir.rstrip('/')}/{name}[.]parquet")
 
 
 def stream_kafka(spark: SparkSession, servers: str, topics: str, starting: str = "earliest",

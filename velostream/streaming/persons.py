@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from velostream.operators import persons
-from velostream.sinks.tables import create_external_table, quote_name, table_partitions
-from velostream.streaming.epochs import append_epoch
+from velostream.sinks.tables import create_external_table, quote_name
+from velostream.streaming.epochs import replace_epoch
 from velostream.streaming.run import start
 
 PERSON_TABLE_DDL = ("topic STRING, `partition` INT, `offset` BIGINT, name STRING, country STRING, "
@@ -20,26 +20,18 @@ def create_person_table(spark: SparkSession, name: str, location: str) -> None:
     create_external_table(spark, name, PERSON_TABLE_DDL, location, ["epoch_id"])
 
 
-def _epoch_done(spark: SparkSession, name: str, epoch_id: int) -> bool:
-    return any(p.get("epoch_id") == str(epoch_id) for p in table_partitions(spark, name))
-
-
 def ingest_batch(batch: DataFrame, epoch_id: int, table: str, rejects_path: str) -> None:
     """Append one micro-batch's valid person rows to ``table``; reject the rest.
 
-    Rows of epoch ``n`` land in the table's ``epoch_id=n`` partition. An epoch that already has
-    its partition was committed by an earlier attempt and is skipped, so a replayed batch adds
-    no duplicate rows.
+    Rows of epoch ``n`` replace the ``epoch_id=n`` partition of the table and of the rejects, so
+    that a replayed batch adds no duplicate rows, wherever its earlier attempt had stopped.
     """
-    spark = batch.sparkSession
-    if _epoch_done(spark, table, epoch_id):
-        return
     flat = persons.flatten(batch)
-    append_epoch(flat.filter(~F.col("valid_json")).select("topic", "partition", "offset", "raw_value"),
+    replace_epoch(flat.filter(~F.col("valid_json")).select("topic", "partition", "offset", "raw_value"),
                  rejects_path, epoch_id)
     (flat.filter("valid_json").select(*persons.PERSON_COLUMNS)
      .withColumn("epoch_id", F.lit(epoch_id).cast("bigint"))
-     .write.mode("append").partitionBy("epoch_id").saveAsTable(table))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(table))
 
 
 def start_person_ingest(messages: DataFrame, table: str, rejects_path: str, checkpoint: str) -> StreamingQuery:
