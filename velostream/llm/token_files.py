@@ -175,7 +175,8 @@ def read_token_files(manifest: DataFrame) -> DataFrame:
                     if rows:
                         yield _documents(rows)
 
-    files = manifest.select("path", "first_token").repartition("path")
+    # A fixed number of partitions: the manifest is tiny, and Spark would join it into one task.
+    files = manifest.select("path", "first_token").repartition(max(manifest.count(), 1), "path")
     return files.mapInArrow(read, "doc_id long, start long, ids binary")
 
 
