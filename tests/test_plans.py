@@ -15,7 +15,9 @@ def test_flow_plan_parses_once_and_stays_in_the_jvm(spark, small):
     records = stations.station_records(spark, small)
     # Readings: key and value parsed once each; the look-back then reads the written copy.
     assert _plan(snap.readings(records)).count("from_json(") == 2
-    assert "BroadcastHashJoin" in _plan(snap.with_segments(snap.readings(records), snap.segment_table(records)))
+    times = snap.key_times(stations.station_messages(spark, small))
+    assert "value:binary" not in _plan(times)
+    assert "BroadcastHashJoin" in _plan(snap.with_segments(snap.readings(records), snap.segment_table(times)))
     plan = _plan(stations.flow_rows(spark, small))
     assert "from_json(" not in plan
     assert "EvalPython" not in plan

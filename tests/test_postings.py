@@ -82,3 +82,12 @@ def test_external_table_reads_back(spark, medium):
     assert df.columns == src.columns
     assert df.exceptAll(src).count() == 0 and src.exceptAll(df).count() == 0
     assert df.select("JOB_ID").count() == src.count()
+
+
+def test_external_table_second_run_changes_nothing(spark, medium):
+    postings.postings_external_table(spark, medium)
+    tables, database = spark.catalog.listTables("jobs"), spark.catalog.currentDatabase()
+    again = postings.postings_external_table(spark, medium)
+    assert spark.catalog.listTables("jobs") == tables
+    assert spark.catalog.currentDatabase() == database == "default"
+    assert again.count() == spark.read.parquet(f"{medium}/postings.parquet").count()

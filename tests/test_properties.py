@@ -54,17 +54,18 @@ def test_flows_match_reference_sql(spark, scratch, feed):
     os.makedirs(folder)
     spark.createDataFrame(_rows(feed), MESSAGE_DDL).coalesce(1).write.parquet(f"{folder}/station_feed.parquet")
     for baseline, sql in [("zero", stations_sql.STATION_FLOW_SQL), ("capacity", stations_sql.STATION_FLOW_CAPACITY_SQL)]:
-        got = spark_rows(snap.flows_from_records(snap.decode_records(
-            spark.read.parquet(f"{folder}/station_feed.parquet")), baseline))
+        got = spark_rows(snap.flows_from_messages(
+            spark.read.parquet(f"{folder}/station_feed.parquet"), baseline))
         assert_same_rows(got, duckdb_rows(folder, ["station_feed"], sql))
 
 
 @settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(feeds)
 def test_flows_add_up_to_level_change(spark, feed):
-    records = snap.decode_records(spark.createDataFrame(_rows(feed, allow_null=False), MESSAGE_DDL))
+    messages = spark.createDataFrame(_rows(feed, allow_null=False), MESSAGE_DDL)
+    records = snap.decode_records(messages)
     reads = snap.with_segments(snap.readings(records), snap.segments(snap.feed_times(records))).toPandas()
-    flows = snap.flows_from_records(records, "zero").toPandas()
+    flows = snap.flows_from_messages(messages, "zero").toPandas()
     flows = flows.merge(reads[["stt_id", "crt_dttm", "seg_no"]], on=["stt_id", "crt_dttm"])
     for (sid, seg), grp in reads.sort_values("crt_dttm").groupby(["stt_id", "seg_no"]):
         f = flows[(flows.stt_id == sid) & (flows.seg_no == seg)]
@@ -95,7 +96,7 @@ def test_incremental_flows_equal_one_shot_for_ordered_input(spark, scratch, feed
     flow_stream.start_flow_stream(stream_messages(spark, folder, 1), paths).awaitTermination()
     name = f"velostream.prop_{uuid.uuid4().hex[:8]}"
     got = spark_rows(flow_stream.register_flow_table(spark, name, paths))
-    want = spark_rows(snap.flows_from_records(snap.decode_records(spark.createDataFrame(rows, MESSAGE_DDL)), "zero"))
+    want = spark_rows(snap.flows_from_messages(spark.createDataFrame(rows, MESSAGE_DDL), "zero"))
     assert_same_rows(got, want)
 
 

@@ -61,7 +61,7 @@ def _as_dict(df):
 
 @pytest.mark.parametrize("baseline,want", [("zero", ZERO), ("capacity", CAPACITY)])
 def test_snapshot_flow_golden(spark, baseline, want):
-    got = snap.flows_from_records(snap.decode_records(_frame(spark, _snapshot_rows())), baseline)
+    got = snap.flows_from_messages(_frame(spark, _snapshot_rows()), baseline)
     assert _as_dict(got) == want
     hours = {(r.stt_id, r.crt_dttm.hour, r.ymd, r.hh) for r in got.collect()}
     assert all(ymd == "20240101" and hh == f"{h:02d}" for _, h, ymd, hh in hours)
@@ -179,7 +179,7 @@ def test_empty_full_seconds_against_brute_force(spark):
 
 
 def test_change_feed_messages(spark):
-    flows_df = snap.flows_from_records(snap.decode_records(_frame(spark, _snapshot_rows())), "capacity")
+    flows_df = snap.flows_from_messages(_frame(spark, _snapshot_rows()), "capacity")
     from velostream.sinks.messages import CHANGE_VALUE_FIELDS, changed, keyed_json
     feed = keyed_json(flows_df.filter(changed(["rent_cnt", "return_cnt"])), ["stt_id", "ymd", "hh"],
                       CHANGE_VALUE_FIELDS).collect()

@@ -53,7 +53,8 @@ def parse_schema(text: Column, ddl: str) -> Column:
     array: truncated text, or text after the object, spoils the array and gives null.
     """
     one = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"ARRAY<STRUCT<{ddl}>>", {"mode": "PERMISSIVE"})
-    return F.when(F.size(one) == 1, F.get(one, F.lit(0)))
+    # As a lambda's argument the array is parsed once, though read twice.
+    return F.get(F.transform(F.array(one), lambda a: F.when(F.size(a) == 1, F.get(a, F.lit(0)))), F.lit(0))
 
 
 def strict_int(text: Column) -> Column:

@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from velostream.functions.json import member, object_ok, parse_object, parsed_once, strict_int, utf8
 from velostream.functions.numbers import signed_split
 from velostream.functions.time import day_bucket, hh, parse_feed_time, seconds_between, ymd
-from velostream.operators.layout import materialize
 from velostream.operators.sequence import carry_forward
 from velostream.session import run_folder
 from velostream.sinks.files import materialize_to
@@ -104,10 +103,13 @@ def with_reject_reason(records: DataFrame) -> DataFrame:
     candidate = _is_reading()
     # The latest arrival of each (station, time) comes from a grouped max (map-side combined, so
     # a huge group of redeliveries shrinks to one row per task) joined back on the key; AQE's skew
-    # handling splits a hot key's rows across tasks in that join.
+    # handling splits a hot key's rows across tasks in that join. Records without a full key match
+    # nothing there; ``_spread`` keeps them from meeting in one task.
     winners = (records.filter(candidate).groupBy("stt_id", "crt_dttm")
-               .agg(F.max(arrival_order()).alias("_latest")))
-    records = records.join(winners, ["stt_id", "crt_dttm"], "left")
+               .agg(F.max(arrival_order()).alias("_latest")).withColumn("_spread", F.lit(0).cast("bigint")))
+    spread = F.when(candidate, F.lit(0)).otherwise(F.xxhash64("partition", "offset"))
+    records = (records.withColumn("_spread", spread)
+               .join(winners, ["stt_id", "crt_dttm", "_spread"], "left").drop("_spread"))
     latest = F.col("_latest")
     reason = (F.when(~(F.col("key_ok") & F.col("value_ok")), F.lit("bad_json"))
               .when(F.col("crt_dttm").isNull(), F.lit("no_time"))
@@ -128,6 +130,13 @@ def feed_times(records: DataFrame) -> DataFrame:
             .select(F.col("crt_dttm").alias("ts")).distinct())
 
 
+def key_times(messages: DataFrame) -> DataFrame:
+    """The feed times of a message log, read from its keys alone."""
+    keys = messages.select(parsed_once(parse_object(utf8(F.col("key")), KEY_FIELDS).alias("_k")))
+    return feed_times(keys.select(object_ok(F.col("_k")).alias("key_ok"),
+                                  parse_feed_time(member(F.col("_k"), "CRT_DTTM")).alias("crt_dttm")))
+
+
 def segments(times: DataFrame) -> DataFrame:
     """Number the feed's segments over its distinct times.
 
@@ -172,10 +181,9 @@ def segments(times: DataFrame) -> DataFrame:
                     seg_no.cast("bigint").alias("seg_no"), seg_start.alias("seg_start"))
 
 
-def segment_table(records: DataFrame) -> DataFrame:
-    """Feed segments as a materialized lookup table, broadcast when its size is proven small."""
-    path = run_folder(records.sparkSession, "feed_segments")
-    return materialize_to(segments(feed_times(records)), path)
+def segment_table(times: DataFrame) -> DataFrame:
+    """Feed segments of the feed's times, written once so that Spark knows the table's size."""
+    return materialize_to(segments(times), run_folder(times.sparkSession, "feed_segments"))
 
 
 def segment_summary(segs: DataFrame) -> DataFrame:
@@ -220,19 +228,20 @@ def flows(reads_prev: DataFrame, baseline: str = "zero") -> DataFrame:
                 ymd(F.col("crt_dttm")).alias("ymd"), hh(F.col("crt_dttm")).alias("hh")))
 
 
-def placed_readings(records: DataFrame) -> DataFrame:
-    """Readings with their segment, written once to the shared checkpoint folder.
+def placed_readings(messages: DataFrame) -> DataFrame:
+    """Readings of a message log with their segment, written once as Parquet.
 
     The look-back reads the readings twice (rows and per-bucket summaries, which Catalyst prunes
     differently, so no shuffle can be shared); reading a written copy twice costs far less than
-    parsing and deduplicating the feed twice.
+    parsing and deduplicating the feed twice, and each reader takes only the columns it needs.
     """
-    return materialize(with_segments(readings(records), segment_table(records)))
+    placed = with_segments(readings(decode_records(messages)), segment_table(key_times(messages)))
+    return materialize_to(placed, run_folder(messages.sparkSession, "placed_readings"))
 
 
-def flows_from_records(records: DataFrame, baseline: str = "zero") -> DataFrame:
-    """Records of the station feed to flow rows (see :func:`flows`)."""
-    return flows(with_previous_level(placed_readings(records)), baseline)
+def flows_from_messages(messages: DataFrame, baseline: str = "zero") -> DataFrame:
+    """The station feed's message log to flow rows (see :func:`flows`)."""
+    return flows(with_previous_level(placed_readings(messages)), baseline)
 
 
 def latest_levels(reads: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from velostream.operators import layout
@@ -69,14 +71,11 @@ def postings_cluster_by_job(spark: SparkSession, tables_dir: str, n: int = 6) ->
 def postings_external_table(spark: SparkSession, tables_dir: str, database: str = "jobs") -> DataFrame:
     """Postings registered as an external Parquet table in ``database`` and read back by name.
 
-    The postings are landed in a folder of their own, then the database and the table over that
-    folder are created only if absent.
+    The table lies over the postings where they are, and its name follows from their place: the
+    database and the table are created only if absent, and a second run changes nothing.
     """
-    postings = _postings(spark, tables_dir)
-    folder = run_folder(spark, "postings_external_table")
-    postings.write.parquet(folder)
-    name = f"{database}.{unique_name('postings')}"
+    postings, location = _postings(spark, tables_dir), table_path(tables_dir, "postings")
+    name = f"postings_{zlib.crc32(location.encode()):08x}"
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in postings.schema.fields)
-    create_external_table(spark, name, ddl, folder)
-    create_external_table(spark, name, ddl, folder)
-    return read_table(spark, name.split(".", 1)[1], database=database)
+    create_external_table(spark, f"{database}.{name}", ddl, location)
+    return read_table(spark, name, database)

@@ -10,25 +10,30 @@ from velostream.operators import flow_reports as reports
 from velostream.operators import snapshots as snap
 from velostream.operators.layout import materialize
 from velostream.sinks import messages
-from velostream.sinks.files import materialize_to
 from velostream.session import configure, run_folder, unique_name
 from velostream.sinks.tables import create_external_table, register_partitions, write_partitioned
-from velostream.sources.messages import read_messages, table_path
+from velostream.sources.messages import read_messages, stream_table, table_path
+from velostream.streaming import levels
 
 FLOW_TABLE_DDL = ("stt_id STRING, stt_nm STRING, rent_cnt INT, return_cnt INT, lst_prk_cnt INT, "
                   "stt_lttd STRING, stt_lgtd STRING, crt_dttm TIMESTAMP, ymd STRING, hh STRING")
 FLOW_DATABASE = "velostream"
 
 
+def station_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The station feed's message log."""
+    configure(spark)
+    return read_messages(spark, table_path(tables_dir, "station_feed"))
+
+
 def station_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The station feed with keys and values decoded (one row per record)."""
-    configure(spark)
-    return snap.decode_records(read_messages(spark, table_path(tables_dir, "station_feed")))
+    return snap.decode_records(station_messages(spark, tables_dir))
 
 
 def flow_rows(spark: SparkSession, tables_dir: str, baseline: str = "zero") -> DataFrame:
     """Snapshot-to-flow rows of the whole feed (not written anywhere)."""
-    return snap.flows_from_records(station_records(spark, tables_dir), baseline)
+    return snap.flows_from_messages(station_messages(spark, tables_dir), baseline)
 
 
 def write_flow_table(spark: SparkSession, flows: DataFrame, job: str) -> str:
@@ -58,13 +63,13 @@ def feed_snapshot_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feed_outage_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The feed split into segments by outages longer than ten minutes."""
-    segs = snap.segments(snap.feed_times(station_records(spark, tables_dir)))
+    segs = snap.segments(snap.key_times(station_messages(spark, tables_dir)))
     return snap.segment_summary(segs).select("seg_no", "first_ts", "last_ts", "n_times", "gap_before_seconds")
 
 
 def station_previous_level(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each reading with the station's previous known level in the same feed segment."""
-    prev = snap.with_previous_level(snap.placed_readings(station_records(spark, tables_dir)))
+    prev = snap.with_previous_level(snap.placed_readings(station_messages(spark, tables_dir)))
     return prev.select("stt_id", "crt_dttm", "tot_prk_cnt", "prev_prk_cnt", "seg_no", "gap_seconds")
 
 
@@ -85,14 +90,18 @@ def station_flow_capacity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def station_latest_level(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each station's last known non-null level and when it was read."""
-    return snap.latest_levels(snap.readings(station_records(spark, tables_dir)))
+    """Each station's last known non-null level and when it was read, kept by a stream over the feed."""
+    configure(spark)
+    run = run_folder(spark, "station_latest_level")
+    query = levels.start_latest_levels(stream_table(spark, tables_dir, "station_feed"), run + "/out", run + "/checkpoint")
+    query.awaitTermination()
+    return levels.current_latest_levels(spark, run + "/out")
 
 
 def station_flow_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The durable state of the incremental flow job after the whole feed."""
-    records = station_records(spark, tables_dir)
-    return snap.flow_state(snap.readings(records), snap.segment_table(records))
+    messages = station_messages(spark, tables_dir)
+    return snap.flow_state(snap.readings(snap.decode_records(messages)), snap.segment_table(snap.key_times(messages)))
 
 
 def station_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -147,7 +156,7 @@ def station_occupancy_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def station_empty_full_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seconds each station spent empty or full per day."""
-    return reports.empty_full_time(snap.placed_readings(station_records(spark, tables_dir)))
+    return reports.empty_full_time(snap.placed_readings(station_messages(spark, tables_dir)))
 
 
 def station_feed_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,13 +171,10 @@ def station_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     to a change topic; offline the topic is a Parquet folder with Kafka's ``key``/``value``
     columns. Returns one row per message with its key and value as text.
     """
-    flows = snap.flows_from_records(station_records(spark, tables_dir), "capacity")
-    changed = flows.filter(messages.changed(["rent_cnt", "return_cnt"]))
-    folder = run_folder(spark, "station_change_feed")
-    changed = materialize_to(changed, folder + "/changes")
-    write_partitioned(changed.select(*snap.FLOW_COLUMNS), folder + "/table", ["ymd", "hh"])
-    feed = messages.keyed_json(changed, ["stt_id", "ymd", "hh"], messages.CHANGE_VALUE_FIELDS)
-    messages.publish(feed, folder + "/topic")
+    changed = flow_rows(spark, tables_dir, "capacity").filter(messages.changed(["rent_cnt", "return_cnt"]))
+    hourly = spark.table(write_flow_table(spark, changed, "station_change_feed"))
+    feed = messages.keyed_json(hourly, ["stt_id", "ymd", "hh"], messages.CHANGE_VALUE_FIELDS)
+    messages.publish(feed, run_folder(spark, "station_change_topic"))
     return feed.select("stt_id", "crt_dttm", "key", "value")
 
 

@@ -39,10 +39,10 @@ def register_partitions(spark: SparkSession, name: str) -> None:
     spark.catalog.recoverPartitions(name)
 
 
-def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str], mode: str = "append") -> None:
-    """Write ``df`` under ``col=value`` folders, one file per folder per write."""
-    (one_file_per_partition(df, list(partition_cols))
-     .write.mode(mode).partitionBy(*partition_cols).parquet(path))
+def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
+    """Append ``df`` under ``col=value`` folders: few files a folder, but large folders by several tasks."""
+    (df.hint("rebalance", *partition_cols)
+     .write.mode("append").partitionBy(*partition_cols).parquet(path))
 
 
 def _partition_spec(values: dict[str, str]) -> str:
@@ -72,7 +72,7 @@ def replace_partitions(spark: SparkSession, name: str, df: DataFrame, partition_
     the same table.
     """
     version = f"{version_root.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
-    write_partitioned(df, version, partition_cols, mode="overwrite")
+    one_file_per_partition(df, list(partition_cols)).write.partitionBy(*partition_cols).parquet(version)
     # Read the folder names back with the table's own types, so '05' stays text.
     written = partition_values(spark.read.schema(df.schema).parquet(version), partition_cols)
     existing = {tuple(p[c] for c in partition_cols) for p in table_partitions(spark, name)}

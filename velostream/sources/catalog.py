@@ -6,7 +6,5 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def read_table(spark: SparkSession, name: str, database: str | None = None) -> DataFrame:
-    """Scan a catalog table by qualified name, or by plain name after switching to ``database``."""
-    if database:
-        spark.catalog.setCurrentDatabase(database)
-    return spark.table(name)
+    """Scan a catalog table by qualified name, or by plain name in ``database``; the session's database stays."""
+    return spark.table(f"{database}.{name}" if database else name)

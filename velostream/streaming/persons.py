@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from velostream.operators import persons
 from velostream.sinks.tables import create_external_table, quote_name
-from velostream.streaming.epochs import replace_epoch
+from velostream.streaming.epochs import append_epoch, replace_epoch
 from velostream.streaming.run import start
 
 PERSON_TABLE_DDL = ("topic STRING, `partition` INT, `offset` BIGINT, name STRING, country STRING, "
@@ -29,9 +29,10 @@ def ingest_batch(batch: DataFrame, epoch_id: int, table: str, rejects_path: str)
     flat = persons.flatten(batch)
     replace_epoch(flat.filter(~F.col("valid_json")).select("topic", "partition", "offset", "raw_value"),
                  rejects_path, epoch_id)
-    (flat.filter("valid_json").select(*persons.PERSON_COLUMNS)
-     .withColumn("epoch_id", F.lit(epoch_id).cast("bigint"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(table))
+    # A named partition is the only one that the statement overwrites.
+    batch.sparkSession.sql(
+        f"INSERT OVERWRITE TABLE {quote_name(table)} PARTITION (epoch_id = {int(epoch_id)}) SELECT * FROM {{people}}",
+        people=flat.filter("valid_json").select(*persons.PERSON_COLUMNS))
 
 
 def start_person_ingest(messages: DataFrame, table: str, rejects_path: str, checkpoint: str) -> StreamingQuery:
