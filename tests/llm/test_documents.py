@@ -124,6 +124,20 @@ def test_similar_documents_on_odd_rows(spark):
     assert (groups[0], groups[1], groups[2]) == (0, 1, 2) and groups[None] is None
 
 
+def test_all_copies_join_an_original_that_only_links_them(spark):
+    random = np.random.default_rng(5)
+    original = [f"w{k}" for k in range(300)]
+    texts = []
+    for copy in range(400):
+        words = list(original)
+        for k in random.choice(60, 7, replace=False) * 5:
+            words[k] = f"c{copy}x{k}"
+        texts.append(" ".join(words))
+    texts.insert(200, " ".join(original))
+    groups = jaccard.similar_documents(documents(spark, texts)).collect()
+    assert {r.component_id for r in groups} == {0} and len(groups) == 401
+
+
 def test_repeated_windows_by_brute_force():
     random = np.random.default_rng(5)
     for _ in range(200):

@@ -6,6 +6,10 @@ its shingles: the blocks' Hamming distance is at most the sets' difference, so t
 block of two alike sets is equal. Rows of equal blocks are sorted together and compared with the
 neighbours before them, and what looks alike is verified on the shingles themselves.
 
+Where more rows have an equal block than neighbours are compared, and these rows are not all in one
+group yet, all of them are compared: first by their minima, which gathers the groups that a link
+could join, and then each such gathering on its shingles, in pairs of blocks of bounded size.
+
 From bands above SAMPLE shingles a sample drawn by hash is dealt, the same for both texts, and
 small bands are dealt several times, since an equal block may be empty; either way two texts at
 the very threshold are overlooked less than once in a million. Equal sets are joined as one.
@@ -14,13 +18,14 @@ the very threshold are overlooked less than once in a million. Equal sets are jo
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from velostream.llm.blocks import in_block_pairs
 from velostream.llm.components import connected_components
 from velostream.llm.tables import read_table, written
 
@@ -29,6 +34,9 @@ PERCENT = 75
 SAMPLE = 160
 NEIGHBOURS = 8
 MIN_EQUAL_BITS = 42  # of 64 one-bit minima: 56 are expected at the threshold, 32 of unrelated sets
+MINIMA = 256  # one-bit minima that tell alike texts from others with a common passage
+MOST_UNEQUAL = 64  # of MINIMA: 32 are expected at the threshold, 128 of unrelated sets
+BLOCK_ROWS, BLOCK_SHINGLES = 4096, 250_000
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 BLANK = np.zeros(256, bool)
@@ -110,11 +118,11 @@ def block_keys(found: np.ndarray) -> np.ndarray:
     return np.concatenate(keys)
 
 
-def _minimum_bits(found: np.ndarray) -> np.uint64:
-    """One bit of the smallest hash in each of 64 classes: alike sets agree in most of them."""
-    least = np.zeros(64, np.uint64)
-    least[(_mixed(found) & np.uint64(63)).astype(np.intp)[::-1]] = found[::-1]
-    return np.bitwise_or.reduce((_mixed(least) >> np.uint64(63)) << np.arange(64, dtype=np.uint64))
+def _minimum_bits(found: np.ndarray, classes: int = 64) -> np.ndarray:
+    """One bit of the smallest hash in each class, 64 to a number: alike sets agree in most of them."""
+    least = np.zeros(classes, np.uint64)
+    least[(_mixed(found) & np.uint64(classes - 1)).astype(np.intp)[::-1]] = found[::-1]
+    return np.bitwise_or.reduce((_mixed(least) >> np.uint64(63)).reshape(-1, 64) << np.arange(64, dtype=np.uint64), axis=1)
 
 
 def _sliced(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
@@ -132,29 +140,106 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             batch.column(0), pa.array(list(map(len, sets)), pa.int64()),
             pa.array(np.array([np.sum(x, dtype=np.uint64) for x in sets], np.uint64).view(np.int64)),
             pa.array(np.array([np.bitwise_xor.reduce(_mixed(x)) if len(x) else 0 for x in sets], np.uint64).view(np.int64)),
-            pa.array(np.array([_minimum_bits(x) for x in sets], np.uint64).view(np.int64)),
+            pa.array(np.array([_minimum_bits(x)[0] for x in sets], np.uint64).view(np.int64)),
+            pa.array([_minimum_bits(x, MINIMA).tobytes() for x in sets], pa.binary()),
             pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(keys).view(np.int64)))],
-            names=["doc_id", "n_shingles", "total", "parity", "bits", "keys"])
+            names=["doc_id", "n_shingles", "total", "parity", "bits", "minima", "keys"])
 
 
 def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of neighbours with an equal key whose minima look alike."""
+    """Pairs (a, b) of neighbours with an equal key whose minima look alike, and the open keys.
+
+    A key is open if it has rows that were not compared: more than NEIGHBOURS apart, or perhaps in
+    the task before or after this one.
+    """
     held = [np.empty(0, np.int64)] * 3
+    last = None
     for batch in batches:
         fresh = batch.num_rows
+        if not fresh:
+            continue
         held = [np.concatenate([h, c.to_numpy()]) for h, c in zip(held, batch.columns)]
         keys, ids, bits = held
-        found = []
+        found = [np.empty((0, 2), np.int64)]
         for apart in range(1, min(NEIGHBOURS, len(keys) - 1) + 1):
             first = max(apart, len(keys) - fresh)
             where = np.flatnonzero(keys[first:] == keys[first - apart:len(keys) - apart]) + first
             equal = 64 - np.bitwise_count((bits[where] ^ bits[where - apart]).view(np.uint64))
             where = where[equal >= MIN_EQUAL_BITS]
             found.append(np.stack([np.maximum(ids[where], ids[where - apart]), np.minimum(ids[where], ids[where - apart])], 1))
-        held = [x[-NEIGHBOURS:] for x in held]
-        if found:
-            pairs = np.unique(np.concatenate(found), axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+        far = keys[NEIGHBOURS + 1:]
+        yield _found(np.unique(np.concatenate(found), axis=0),
+                     np.unique(np.append(far[far == keys[:len(far)]], keys[:1] if last is None else keys[:0])))
+        last = keys[-1:]
+        held = [x[-NEIGHBOURS - 1:] for x in held]
+    if last is not None:
+        yield _found(np.empty((0, 2), np.int64), last)
+
+
+def _found(pairs: np.ndarray, open_keys: np.ndarray) -> pa.RecordBatch:
+    none = [pa.nulls(len(open_keys), pa.int64())]
+    columns = [pa.concat_arrays([pa.array(pairs[:, k]), *none]) for k in (0, 1)]
+    return pa.RecordBatch.from_arrays([pa.concat_arrays([pa.nulls(len(pairs), pa.int64()), pa.array(open_keys)]), *columns],
+                                      names=["open", "a", "b"])
+
+
+def _links(groups: np.ndarray, alike: Callable[[int, np.ndarray], np.ndarray]) -> pa.Table:
+    """Links (a, b) that join all groups with alike rows; ``alike`` compares a row with several.
+
+    The search goes on from each row that it reaches, and compares it only with rows not reached yet.
+    """
+    names, of_row = np.unique(groups, return_inverse=True)
+    members = np.split(np.argsort(of_row, kind="stable"), np.cumsum(np.bincount(of_row))[:-1])
+    left, links = np.arange(len(groups)), []
+    for start in range(len(names)):
+        if not (of_row[left] == start).any():
+            continue
+        left = left[of_row[left] != start]
+        to_do = list(members[start])
+        while to_do and len(left):
+            row = to_do.pop()
+            reached = np.unique(of_row[left[alike(row, left)]])
+            if len(reached):
+                left = left[~np.isin(of_row[left], reached)]
+                links += [(names[of_row[row]], names[k]) for k in reached]
+                to_do += [x for k in reached for x in members[k]]
+    a, b = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.table({"a": a, "b": b})
+
+
+def _likely_links(rows: pa.Table) -> pa.Table:
+    """Links between the groups of rows whose minima allow the texts to be alike."""
+    minima = np.frombuffer(b"".join(rows["minima"].to_pylist()), np.uint64).reshape(-1, MINIMA // 64)
+    sizes = rows["n_shingles"].to_numpy()
+
+    def alike(row: int, others: np.ndarray) -> np.ndarray:
+        unequal = np.bitwise_count(minima[others] ^ minima[row]).sum(axis=1, dtype=np.int64)
+        # A shingle that only one text has changes one minimum at most.
+        return unequal <= np.minimum(MOST_UNEQUAL, (sizes[others] + sizes[row]) // 7)
+
+    return _links(rows["component_id"].to_numpy(), alike)
+
+
+def _true_links(rows: pa.Table) -> pa.Table:
+    """Links between the groups of rows that share enough shingles."""
+    sets = rows["shingles"].to_pylist()
+    sizes = np.array([len(x) // 4 for x in sets])
+    ends = np.cumsum(sizes)
+    values, codes = np.unique(np.frombuffer(b"".join(sets), "<u4"), return_inverse=True)
+    held = {"rows": np.arange(len(sets)), "codes": codes}
+    marked = np.zeros(len(values), np.int32)
+
+    def alike(row: int, others: np.ndarray) -> np.ndarray:
+        if 2 * len(others) <= len(held["rows"]):
+            held["rows"], held["codes"] = others, np.concatenate([codes[ends[k] - sizes[k]:ends[k]] for k in others])
+        own = codes[ends[row] - sizes[row]:ends[row]]
+        marked[own] = 1
+        starts = np.cumsum(sizes[held["rows"]]) - sizes[held["rows"]]
+        common = np.add.reduceat(marked[held["codes"]], starts)[np.searchsorted(held["rows"], others)]
+        marked[own] = 0
+        return 100 * common >= PERCENT * (sizes[row] + sizes[others] - common)
+
+    return _links(rows["component_id"].to_numpy(), alike)
 
 
 def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,6 +275,24 @@ def _between(pairs: DataFrame, joined: DataFrame) -> DataFrame:
             .filter("in_a <> in_b"))
 
 
+def _joined_by_open_keys(texts: DataFrame, linkable: DataFrame, grouped: DataFrame, open_keys: DataFrame) -> DataFrame:
+    """The groups that links between rows of the open keys join, as id and component."""
+    the_set = ["n_shingles", "total", "parity"]
+    rows = (linkable.join(grouped, the_set).filter("doc_id = id")
+            .select(F.explode("keys").alias("key"), "id", "component_id", "n_shingles", "minima").join(open_keys, "key"))
+    apart = written(rows.groupBy("key").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"))
+                    .filter("low <> high").select("key"), "open-keys")
+    met = in_block_pairs(written(rows.join(apart, "key"), "open-rows"), "key", F.lit(1), BLOCK_ROWS)
+    likely = met.groupBy("key", "low", "high").applyInArrow(_likely_links, "a long, b long")
+    gathered = written(connected_components(likely), "gathered-groups").withColumnsRenamed({"id": "component_id", "component": "gathering"})
+
+    members = written(grouped.join(gathered, "component_id").select("id", "component_id", "gathering", "n_shingles"), "gathered-texts")
+    sets = (texts.join(members.select("id").distinct(), texts["doc_id"] == F.col("id")).select("id", "text").dropDuplicates(["id"])
+            .mapInArrow(_hashed, "id long, shingles binary"))
+    blocks = in_block_pairs(members, "gathering", F.col("n_shingles"), BLOCK_SHINGLES).join(sets, "id")
+    return connected_components(blocks.groupBy("gathering", "low", "high").applyInArrow(_true_links, "a long, b long"))
+
+
 def similar_documents(documents: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id for ``documents`` (doc_id, text; other columns are left out).
 
@@ -198,7 +301,7 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sketches = written(texts.mapInArrow(
-        _sketched, "doc_id long, n_shingles long, total long, parity long, bits long, keys array<long>"), "parity-sketches")
+        _sketched, "doc_id long, n_shingles long, total long, parity long, bits long, minima binary, keys array<long>"), "parity-sketches")
     the_set = ["n_shingles", "total", "parity"]
     linkable = sketches.filter("doc_id is not null and n_shingles > 0")
     classes = written(linkable.groupBy(*the_set).agg(F.min("doc_id").alias("id")), "shingle-classes")
@@ -206,7 +309,9 @@ def similar_documents(documents: DataFrame) -> DataFrame:
             .filter("doc_id = id").select(F.explode("keys").alias("key"), "id", "bits"))
     # The id ends the order, so that a very common block is spread over several tasks.
     ordered = rows.repartitionByRange("key", "id").sortWithinPartitions("key", "id")
-    pairs = written(ordered.mapInArrow(_alike, "a long, b long").filter("a > b").groupBy("a", "b").count(), "similar-pairs")
+    found = written(ordered.mapInArrow(_alike, "open long, a long, b long").filter("open is not null or a > b")
+                    .groupBy("open", "a", "b").count(), "similar-pairs")
+    pairs = found.filter("open is null").select("a", "b", "count")
 
     ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
     sets = written(texts.join(ids, texts["doc_id"] == ids["id"]).select("id", "text").dropDuplicates(["id"])
@@ -219,8 +324,12 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     between = _between(written(_verify(pairs_apart, sets), "links-between"), joined).select(
         F.col("in_a").alias("a"), F.col("in_b").alias("b"))
     above = connected_components(between).withColumnsRenamed({"id": "group", "component": "above"})
-    of_class = (classes.join(joined, "id", "left").withColumn("group", F.coalesce("component", "id"))
-                .join(above, "group", "left").select(*the_set, F.coalesce("above", "group").alias("component_id")))
+    grouped = written(classes.join(joined, "id", "left").withColumn("group", F.coalesce("component", "id"))
+                      .join(above, "group", "left").select("id", *the_set, F.coalesce("above", "group").alias("component_id")),
+                      "text-groups")
+    open_keys = found.filter("open is not null").select(F.col("open").alias("key")).distinct()
+    last = _joined_by_open_keys(texts, linkable, grouped, open_keys).withColumnsRenamed({"id": "component_id", "component": "last"})
+    of_class = grouped.join(last, "component_id", "left").select(*the_set, F.coalesce("last", "component_id").alias("component_id"))
     return (linkable.join(of_class, the_set).select("doc_id", "n_shingles", "component_id")
             .unionByName(sketches.filter("doc_id is null or n_shingles = 0")
                          .select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))))
