@@ -30,6 +30,21 @@ def test_vectors_by_brute_force(spark):
     assert all((found[k].n_links, found[k].component_id) == (0, k) for k in range(200, 205))
 
 
+def test_all_links_of_a_dense_region_are_counted(spark):
+    random = np.random.default_rng(3)
+    centre = np.eye(1, 64)
+    around = random.standard_normal((2500, 64)) * (np.arange(64) > 0)
+    around /= np.linalg.norm(around, axis=1, keepdims=True)
+    # Each vector has the cosine 0.96 to the centre, and about 0.92 to the others.
+    matrix = np.concatenate([centre, 0.96 * centre + 0.28 * around])
+    rows = [(k, v.tolist()) for k, v in enumerate(matrix)]
+    found = {r.vec_id: r for r in vectors.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    unit = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    expected = (unit @ unit.T >= vectors.MIN_COSINE).sum(axis=1) - 1
+    assert [found[k].n_links for k in range(len(matrix))] == expected.tolist()
+    assert {r.component_id for r in found.values()} == {0}
+
+
 # Made-up pages of one template.
 PAGE = ("<html><head><title>t</title></head><body><nav><a>Home {0}</a></nav><div class='ad'>buy {0}</div>"
         "<{1}><h1>Title&nbsp;{0}</h1><p>Text <b>of</b>\n page {0} &amp; more<p>Last {0}<script>x='</p>'</script></{1}>"

@@ -18,14 +18,14 @@ the very threshold are overlooked less than once in a million. Equal sets are jo
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velostream.llm.blocks import in_block_pairs
+from velostream.llm.blocks import in_block_pairs, joining_links
 from velostream.llm.components import connected_components
 from velostream.llm.tables import read_table, written
 
@@ -183,30 +183,6 @@ def _found(pairs: np.ndarray, open_keys: np.ndarray) -> pa.RecordBatch:
                                       names=["open", "a", "b"])
 
 
-def _links(groups: np.ndarray, alike: Callable[[int, np.ndarray], np.ndarray]) -> pa.Table:
-    """Links (a, b) that join all groups with alike rows; ``alike`` compares a row with several.
-
-    The search goes on from each row that it reaches, and compares it only with rows not reached yet.
-    """
-    names, of_row = np.unique(groups, return_inverse=True)
-    members = np.split(np.argsort(of_row, kind="stable"), np.cumsum(np.bincount(of_row))[:-1])
-    left, links = np.arange(len(groups)), []
-    for start in range(len(names)):
-        if not (of_row[left] == start).any():
-            continue
-        left = left[of_row[left] != start]
-        to_do = list(members[start])
-        while to_do and len(left):
-            row = to_do.pop()
-            reached = np.unique(of_row[left[alike(row, left)]])
-            if len(reached):
-                left = left[~np.isin(of_row[left], reached)]
-                links += [(names[of_row[row]], names[k]) for k in reached]
-                to_do += [x for k in reached for x in members[k]]
-    a, b = np.array(links, np.int64).reshape(-1, 2).T
-    return pa.table({"a": a, "b": b})
-
-
 def _likely_links(rows: pa.Table) -> pa.Table:
     """Links between the groups of rows whose minima allow the texts to be alike."""
     minima = np.frombuffer(b"".join(rows["minima"].to_pylist()), np.uint64).reshape(-1, MINIMA // 64)
@@ -217,7 +193,7 @@ def _likely_links(rows: pa.Table) -> pa.Table:
         # A shingle that only one text has changes one minimum at most.
         return unequal <= np.minimum(MOST_UNEQUAL, (sizes[others] + sizes[row]) // 7)
 
-    return _links(rows["component_id"].to_numpy(), alike)
+    return joining_links(rows["component_id"].to_numpy(), alike)
 
 
 def _true_links(rows: pa.Table) -> pa.Table:
@@ -239,7 +215,7 @@ def _true_links(rows: pa.Table) -> pa.Table:
         marked[own] = 0
         return 100 * common >= PERCENT * (sizes[row] + sizes[others] - common)
 
-    return _links(rows["component_id"].to_numpy(), alike)
+    return joining_links(rows["component_id"].to_numpy(), alike)
 
 
 def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
