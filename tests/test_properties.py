@@ -73,28 +73,21 @@ def test_flows_add_up_to_level_change(spark, feed):
 
 
 @settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(feeds, st.lists(st.integers(1, 30), min_size=1, max_size=2))
-def test_incremental_flows_equal_one_shot_for_ordered_input(spark, scratch, feed, cuts):
+@given(feeds, st.lists(st.integers(1, 30), min_size=1, max_size=2), st.randoms(use_true_random=False))
+def test_incremental_flows_equal_one_shot_for_any_order(spark, scratch, feed, cuts, order):
     from tests.test_streams import _write_batches
     from velostream.sources.messages import stream_messages
     from velostream.streaming import flows as flow_stream
 
-    # Ordered input: arrivals follow offsets, and a redelivery repeats its reading exactly (so one
-    # station has one level per snapshot), which is what producer retries send.
-    ordered = []
-    for gap, readings in feed:
-        seen = {}
-        for sid, lvl, resend in readings:
-            seen.setdefault(sid, (sid, lvl, resend))
-        ordered.append((gap, list(seen.values())))
-    rows = _rows(ordered, arrival_step=dt.timedelta(milliseconds=1))
+    rows = _rows(feed)
+    order.shuffle(rows)
     points = sorted({min(c, len(rows)) for c in cuts})
     bounds = [0, *points, len(rows)]
     batches = [rows[a:b] for a, b in zip(bounds, bounds[1:]) if b > a]
     folder = _write_batches(spark, scratch, batches)
     paths = flow_stream.FlowStreamPaths(f"{scratch}/pflow-{uuid.uuid4().hex[:8]}")
-    flow_stream.start_flow_stream(stream_messages(spark, folder, 1), paths).awaitTermination()
     name = f"velostream.prop_{uuid.uuid4().hex[:8]}"
+    flow_stream.start_flow_stream(stream_messages(spark, folder, 1), paths, name).awaitTermination()
     got = spark_rows(flow_stream.register_flow_table(spark, name, paths))
     want = spark_rows(snap.flows_from_messages(spark.createDataFrame(rows, MESSAGE_DDL), "zero"))
     assert_same_rows(got, want)

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from velostream.operators import flow_reports, names, snapshots as snap
 from velostream.sources.messages import MESSAGE_DDL, stream_messages
-from velostream.streaming import flows, totals, windows
+from velostream.streaming import archive, flows, levels, totals, windows
+from velostream.streaming.epochs import latest_epoch
 
 D = dt.datetime
 
@@ -86,13 +87,14 @@ def test_flow_stream_equals_batch_for_ordered_input(spark, scratch):
     # Three batches split inside a segment and right before the outage.
     folder = _write_batches(spark, scratch, [rows[:3], rows[3:9], rows[9:]])
     paths = flows.FlowStreamPaths(f"{scratch}/flow-{uuid.uuid4().hex[:8]}")
-    flows.start_flow_stream(stream_messages(spark, folder, 1), paths).awaitTermination()
-    out = flows.register_flow_table(spark, f"velostream.flow_test_{uuid.uuid4().hex[:6]}", paths)
+    table = f"velostream.flows_{uuid.uuid4().hex[:8]}"
+    flows.start_flow_stream(stream_messages(spark, folder, 1), paths, table).awaitTermination()
+    out = flows.register_flow_table(spark, table, paths)
     assert _as_dict(out) == ZERO
     # A replayed run over the same checkpoint adds nothing.
-    flows.start_flow_stream(stream_messages(spark, folder, 1), paths).awaitTermination()
+    flows.start_flow_stream(stream_messages(spark, folder, 1), paths, table).awaitTermination()
     assert out.count() == len(ZERO)
-    state = {r.stt_id: r.lst_prk_cnt for r in flows.current_levels(spark, paths).collect()}
+    state = {r.stt_id: r.lst_prk_cnt for r in flows.current_state(spark, paths).collect()}
     assert state == {"A": 0, "B": 2}
 
 
@@ -129,26 +131,22 @@ WATERMARK_TRACE = [("a", "10:01:00"), ("a", "12:00:00"), ("a", "10:02:00"), ("a"
                    ("b", "11:02:00"), ("c", "10:57:00")]
 
 
-def test_watermark_stream_matches_batch_verdicts(spark, scratch):
+@pytest.mark.parametrize("cuts", [[], [2], [1, 2, 3, 4, 5]])
+def test_watermark_moves_with_every_message(spark, scratch, cuts):
     rows = [_sighting(n, t, i) for i, (n, t) in enumerate(WATERMARK_TRACE)]
-    folder = _write_batches(spark, scratch, [[r] for r in rows])
-    out = f"{scratch}/wm-{uuid.uuid4().hex[:8]}"
-    windows.start_people_window_count(stream_messages(spark, folder, 1), out + "/o", out + "/c").awaitTermination()
-    streamed = {(r.window_start.strftime("%H:%M"), r.NAME): r["count"]
-                for r in windows.final_window_counts(spark, out + "/o").collect()}
-    msgs = _frame(spark, rows)
-    verdicts = names.watermark_verdicts(msgs, names.explode_people(msgs))
-    batch = {(r.window_start.strftime("%H:%M"), r.NAME): r["count"]
-             for r in names.watermark_counts(verdicts).collect()}
+    paths = windows.WatermarkPaths(f"{scratch}/wm-{uuid.uuid4().hex[:8]}")
+    folder = f"{scratch}/in-{uuid.uuid4().hex[:8]}"
+    for lo, hi in zip([0, *cuts], [*cuts, len(rows)]):  # a new query each time, on the same checkpoint
+        _frame(spark, rows[lo:hi]).coalesce(1).write.mode("append").parquet(folder)
+        windows.start_people_watermark_count(stream_messages(spark, folder), paths).awaitTermination()
+    got = {(r.window_start.strftime("%H:%M"), r.NAME): r["count"] for r in windows.final_window_counts(spark, paths.counts).collect()}
     # After the jump to 12:00 the watermark is 11:00: 10:02, 10:03 and 10:57 are late.
-    assert batch == {("10:00", "a"): 1, ("12:00", "a"): 1, ("11:00", "b"): 1}
-    # The file source may hand the engine the row right after the jump in the same micro-batch
-    # as the jump itself; then that row is still on time. Everything else must agree.
-    assert set(streamed) == set(batch)
-    assert all(batch[k] <= streamed[k] <= batch[k] + 1 for k in batch)
-    assert streamed[("12:00", "a")] == 1 and streamed[("11:00", "b")] == 1
-    drops = {(r.window_start.strftime("%H:%M"), r.NAME): r.dropped for r in names.watermark_drops(verdicts).collect()}
+    assert got == {("10:00", "a"): 1, ("12:00", "a"): 1, ("11:00", "b"): 1}
+    drops = {(r.window_start.strftime("%H:%M"), r.NAME): r.dropped for r in windows.late_drops(spark, paths).collect()}
     assert drops == {("10:00", "a"): 2, ("10:55", "c"): 1}
+    # The window that ended at 10:05 has left the state; those after 11:00 are still open.
+    still = latest_epoch(spark, paths.open_windows, windows.WINDOW_COUNT_SCHEMA).collect()
+    assert sorted(r.window_start.strftime("%H:%M") for r in still) == ["11:00", "12:00"]
 
 
 def test_complete_mode_keeps_everything(spark, scratch):
@@ -246,14 +244,15 @@ def test_flow_stream_resumes_after_restart(spark, scratch):
     rows = _snapshot_rows()
     folder = _write_batches(spark, scratch, [rows[:4], rows[4:10]])
     paths = flows.FlowStreamPaths(f"{scratch}/restart-{uuid.uuid4().hex[:8]}")
-    flows.start_flow_stream(stream_messages(spark, folder, 1), paths).awaitTermination()
+    table = f"velostream.flows_{uuid.uuid4().hex[:8]}"
+    flows.start_flow_stream(stream_messages(spark, folder, 1), paths, table).awaitTermination()
     # New readings land after the stop; a new query on the same checkpoint picks up from there.
     later = _write_batches(spark, scratch, [rows[10:]])
     for f in os.listdir(later):
         os.replace(f"{later}/{f}", f"{folder}/z{f}")
         os.utime(f"{folder}/z{f}", (1_800_000_000, 1_800_000_000))
-    flows.start_flow_stream(stream_messages(spark, folder, 1), paths).awaitTermination()
-    out = flows.register_flow_table(spark, f"velostream.restart_{uuid.uuid4().hex[:6]}", paths)
+    flows.start_flow_stream(stream_messages(spark, folder, 1), paths, table).awaitTermination()
+    out = flows.register_flow_table(spark, table, paths)
     assert _as_dict(out) == ZERO
 
 
@@ -264,7 +263,72 @@ def test_flow_stream_takes_a_redelivered_null_reading_once(spark, scratch):
     resent = (again[0], again[1], again[2], again[3], 100, again[5] + dt.timedelta(seconds=1), 0)
     folder = _write_batches(spark, scratch, [rows[:7], [resent, *rows[7:]]])
     paths = flows.FlowStreamPaths(f"{scratch}/redeliver-{uuid.uuid4().hex[:8]}")
-    flows.start_flow_stream(stream_messages(spark, folder, 1), paths).awaitTermination()
-    out = flows.register_flow_table(spark, f"velostream.redeliver_{uuid.uuid4().hex[:6]}", paths)
+    table = f"velostream.flows_{uuid.uuid4().hex[:8]}"
+    flows.start_flow_stream(stream_messages(spark, folder, 1), paths, table).awaitTermination()
+    out = flows.register_flow_table(spark, table, paths)
     assert out.count() == len(ZERO)
     assert _as_dict(out) == ZERO
+
+
+def test_a_level_taken_back_by_a_later_copy(spark, scratch):
+    def reading(t, level, offset):
+        return _msg({"STT_ID": "A", "CRT_DTTM": f"2024-01-01 {t}"}, {"TOT_PRK_CNT": level}, 0, offset, D(2024, 1, 1, 12, 0, offset))
+
+    folder, out = f"{scratch}/back-{uuid.uuid4().hex[:8]}", f"{scratch}/lv-{uuid.uuid4().hex[:8]}"
+    for rows in ([reading("10:00:00", 3, 0), reading("10:02:00", 7, 1)], [reading("10:02:00", None, 2)]):
+        _frame(spark, rows).coalesce(1).write.mode("append").parquet(folder)
+        levels.start_latest_levels(stream_messages(spark, folder), out + "/o", out + "/c").awaitTermination()
+    assert [(r.stt_id, r.lst_prk_cnt, r.crt_dttm.minute) for r in levels.current_latest_levels(spark, out + "/o").collect()] == [("A", 3, 0)]
+
+
+def test_replay_keeps_its_first_start(spark, small, scratch):
+    from velostream.plans import streams
+    run = f"{scratch}/replay-{uuid.uuid4().hex[:8]}"
+    assert streams.feed_replay_from_offsets(spark, small, "latest", run).count() == 0
+    # The checkpoint overrides another start.
+    assert streams.feed_replay_from_offsets(spark, small, "earliest", run).count() == 0
+    topic = "bike.station-status"
+    rows = streams.feed_replay_from_offsets(spark, small, {(topic, 0): 200, (topic, 1): 10**9})
+    found = {(r.partition): r.o for r in rows.filter(F.col("topic") == topic).groupBy("partition").agg(F.min("offset").alias("o")).collect()}
+    assert found[0] == 200 and 1 not in found and found[2] == 0
+
+
+def test_archive_takes_each_record_once(spark, scratch):
+    rows = [_msg("k", "v", 0, 0, D(2024, 1, 1, 23, 59)), _msg(None, None, 0, 1, D(2024, 1, 2)), _msg("k", "é", 1, 0, D(2024, 1, 2))]
+    folder, path = f"{scratch}/log-{uuid.uuid4().hex[:8]}", f"{scratch}/archive-{uuid.uuid4().hex[:8]}"
+    want = {("t", "20240101", 1, 1), ("t", "20240102", 2, 2)}
+    _frame(spark, rows).coalesce(1).write.parquet(folder)
+    for checkpoint in ("a", "a", "b"):  # a second run, and one that has lost its checkpoint
+        archive.start_archive(stream_messages(spark, folder), path, f"{path}-{checkpoint}").awaitTermination()
+        assert {tuple(r) for r in archive.archived_days(archive.read_archive(spark, path)).collect()} == want
+    kept = {(r.partition, r.offset): (r.key, r.value) for r in archive.read_archive(spark, path).collect()}
+    assert kept == {(r[3], r[4]): (r[0] and bytearray(r[0]), r[1] and bytearray(r[1])) for r in rows}
+
+
+def test_totals_at_a_stop(spark, scratch):
+    folder, run = f"{scratch}/inc-{uuid.uuid4().hex[:8]}", f"{scratch}/tot-{uuid.uuid4().hex[:8]}"
+    stops = []
+    for rows in ([_inc("A", "d1", 10, 1, 0), _inc("B", None, 2, 4, 1)], [_inc("A", "d1", 1, 0, 2), _inc("C", "d1", 2, 0, 3)]):
+        _frame(spark, rows).coalesce(1).write.mode("append").parquet(folder)
+        totals.start_running_totals(stream_messages(spark, folder), run + "/t", run + "/c").awaitTermination()
+        stops.append(totals.last_epoch(spark, run + "/t"))
+    got = {tuple(r) for r in totals.totals_since_stop(spark, run + "/t", stops[0]).collect()}
+    assert got == {("A", "d1", 10, 1, 11, 1), ("B", None, 2, 4, 2, 4), ("C", "d1", None, None, 2, 0)}
+
+
+def test_late_readings_one_by_one(spark, small):
+    from velostream.operators.arrival import late_readings
+    messages = spark.read.parquet(f"{small}/station_feed.parquet")
+    records = snap.decode_records(messages).filter("key_ok AND crt_dttm IS NOT NULL").collect()
+    greatest, segment, newest, want = None, None, {}, set()
+    for r in sorted(records, key=lambda r: (r.timestamp, r.partition, r.offset)):
+        if greatest is None or (r.crt_dttm - greatest).total_seconds() > 600:
+            segment = r.crt_dttm
+        greatest = max(greatest or r.crt_dttm, r.crt_dttm)
+        if r.value_ok and r.stt_id is not None:
+            reason = "before_segment" if r.crt_dttm < segment else "newer_reading" if newest.get(r.stt_id, r.crt_dttm) > r.crt_dttm else None
+            if reason:
+                want.add((r.partition, r.offset, reason, r.raw_value))
+            newest[r.stt_id] = max(newest.get(r.stt_id, r.crt_dttm), r.crt_dttm)
+    got = {(r.partition, r.offset, r.reason, r.raw_value) for r in late_readings(messages).collect()}
+    assert want and got == want

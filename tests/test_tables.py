@@ -51,11 +51,15 @@ def test_backfill_replaces_only_the_range_and_is_idempotent(spark, medium, scrat
 def test_replay_starts(spark, small):
     msgs = read_messages(spark, f"{small}/station_feed.parquet")
     n = msgs.count()
-    assert offsets.from_start(msgs, "earliest").count() == n
-    assert offsets.from_start(msgs, "latest").count() == 0
+
+    def read(start):
+        return offsets.from_start(msgs, offsets.start_offsets(msgs, start))
+
+    assert read("earliest").count() == n
+    assert read("latest").count() == 0
     topic = msgs.select("topic").first()[0]
     start = {(topic, 0): 10, (topic, 1): 10_000_000}
-    got = offsets.from_start(msgs, start)
+    got = read(start)
     want = msgs.filter(((F.col("partition") == 0) & (F.col("offset") >= 10)) | (~F.col("partition").isin(0, 1)))
     assert got.count() == want.count()
     assert offsets.kafka_starting_offsets(start) == '{"%s": {"0": 10, "1": 10000000}}' % topic

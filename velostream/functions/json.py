@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 # An integer in JSON text: an optional minus sign followed by decimal digits.
 INTEGER_TEXT = r"^-?[0-9]+$"
+# The field that stands behind a parsed object, to see where it ends.
+END_MARK = "_end_of_text_"
 
 
 def parse_object(text: Column, fields: Iterable[str]) -> Column:
@@ -49,12 +51,15 @@ def member(parsed: Column, name: str) -> Column:
 def parse_schema(text: Column, ddl: str) -> Column:
     """Parse JSON text against a declared (possibly nested) schema with Spark's strict typing.
 
-    A quoted number does not fill an integer field. The text is read as the only element of an
-    array: truncated text, or text after the object, spoils the array and gives null.
+    A quoted number does not fill an integer field. The text is read as the first of two elements of
+    an array, the second being a mark: truncated text, or anything after the object, spoils the array
+    or moves the mark, and gives null.
     """
-    one = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"ARRAY<STRUCT<{ddl}>>", {"mode": "PERMISSIVE"})
-    # As a lambda's argument the array is parsed once, though read twice.
-    return F.get(F.transform(F.array(one), lambda a: F.when(F.size(a) == 1, F.get(a, F.lit(0)))), F.lit(0))
+    both = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{END_MARK}":true}}]')),
+                       f"ARRAY<STRUCT<{ddl}, `{END_MARK}`: BOOLEAN>>", {"mode": "PERMISSIVE"})
+    whole = lambda a: (F.size(a) == 2) & F.coalesce(F.get(a, F.lit(1))[END_MARK], F.lit(False))
+    # As a lambda's argument the array is parsed once, though read several times.
+    return F.get(F.transform(F.array(both), lambda a: F.when(whole(a), F.get(a, F.lit(0)).dropFields(END_MARK))), F.lit(0))
 
 
 def strict_int(text: Column) -> Column:

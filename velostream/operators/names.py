@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from velostream.functions.json import parse_schema, parsed_once, utf8
 from velostream.functions.time import parse_feed_time, seconds_between
+from velostream.operators.arrival import ARRIVAL_ORDER, in_stretches
 from velostream.operators.sequence import rank_top, running_max_before
 
 # Event times are parsed as text and converted separately, so a badly formatted time nulls only
@@ -92,32 +93,26 @@ def lateness_report(event_times: DataFrame) -> DataFrame:
                  F.count(F.when(lag > 3600, 1)).alias("n_over_1h")))
 
 
-def watermark_verdicts(messages: DataFrame, occurrences: DataFrame) -> DataFrame:
-    """Mark each occurrence kept or dropped by a one-hour watermark, one record per micro-batch.
+def watermark_verdicts(messages: DataFrame, greatest_before: int | None = None) -> DataFrame:
+    """Each sighting of ``messages``, and whether a one-hour watermark drops it, with one record per micro-batch.
 
-    Records are consumed one per batch in arrival order (timestamp, partition, offset). The
-    watermark after batch b is the greatest event time seen in batches 0..b minus one hour, and an
-    occurrence of batch b is dropped when its window ends at or before the watermark of batch b-1
-    (as Spark's stateful operators filter late rows with the previous batch's watermark).
-    This states the streaming outcome as a batch computation: a running maximum over arrival
-    order, split by arrival minute so no task holds more than a minute of the log.
+    Records count in arrival order (timestamp, partition, offset). The watermark after record b is the
+    greatest event time seen up to b minus one hour; a sighting of record b is dropped when its window
+    ends at or before the watermark after record b-1 (as Spark's stateful operators filter late rows
+    with the previous batch's watermark). ``greatest_before`` is the greatest event time of earlier
+    records, in microseconds. ``greatest`` is that of the record itself.
     """
-    rec_max = (occurrences.groupBy("topic", "partition", "offset")
-               .agg(F.max("EVN_TS").alias("_rec_max")))
-    recs = (messages.select("topic", "partition", "offset", "timestamp")
-            .join(rec_max, ["topic", "partition", "offset"], "left")
-            .withColumn("_minute", F.date_trunc("minute", "timestamp")))
-    recs = running_max_before(recs, [], ["timestamp", "partition", "offset", "topic"], "_rec_max",
-                              "_max_before", "_minute")
-    wm = recs.select("topic", "partition", "offset",
-                     (F.col("_max_before") - F.expr(f"INTERVAL {WATERMARK_DELAY_SECONDS} SECONDS")).alias("_wm"))
-    occ = (occurrences.filter(F.col("EVN_TS").isNotNull())
-           .withColumn("w", F.window("EVN_TS", WINDOW))
-           .join(wm, ["topic", "partition", "offset"], "left"))
-    dropped = F.coalesce(F.col("w.end") <= F.col("_wm"), F.lit(False))
-    return occ.select("topic", "partition", "offset", "NAME", "EVN_TS",
-                      F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                      dropped.alias("dropped"))
+    people = F.transform("p.PERSON", lambda e: F.struct(e["NAME"].alias("NAME"), parse_feed_time(e["EVN_TS"]).alias("EVN_TS")))
+    records = _parsed(messages, PEOPLE_SCHEMA).withColumn("people", people).drop("p")
+    records = records.withColumn("greatest", F.array_max(F.transform("people", lambda e: e["EVN_TS"])))
+    seen = running_max_before(in_stretches(records, "people_sightings"), [], ARRIVAL_ORDER, "greatest", "_before", "stretch")
+    before = F.greatest("_before", F.timestamp_micros(F.lit(greatest_before).cast("bigint")))
+    watermark = before - F.expr(f"INTERVAL {WATERMARK_DELAY_SECONDS} SECONDS")
+    sightings = (seen.select("topic", "partition", "offset", "greatest", watermark.alias("_wm"), F.inline("people"))
+                 .filter(F.col("EVN_TS").isNotNull()).withColumn("w", F.window("EVN_TS", WINDOW)))
+    return sightings.select("topic", "partition", "offset", "greatest", "NAME", "EVN_TS",
+                            F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                            F.coalesce(F.col("w.end") <= F.col("_wm"), F.lit(False)).alias("dropped"))
 
 
 def watermark_counts(verdicts: DataFrame) -> DataFrame:

@@ -8,30 +8,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def from_start(messages: DataFrame, start: str | Mapping[tuple[str, int], int],
-               end_offsets: DataFrame | None = None) -> DataFrame:
-    """Records at or after the start offset of their topic partition.
-
-    ``start`` is ``"earliest"`` (everything), ``"latest"`` (nothing already present: offsets
-    from ``end_offsets``, a table of ``topic, partition, next_offset``) or a map from
-    ``(topic, partition)`` to a start offset; partitions missing from the map start at 0. The
-    start table has one row per topic partition, so it is broadcast.
+Start = str | Mapping[tuple[str, int], int]
+STARTS_DDL = "topic STRING, `partition` INT, start_offset BIGINT"
+
+
+def start_offsets(present: DataFrame, start: Start) -> DataFrame:
+    """The first offset to read of each topic partition (STARTS_DDL); one that has no row is read from its beginning.
+
+    ``start`` is ``"earliest"``, ``"latest"`` (after the records ``present`` now) or a map from
+    ``(topic, partition)`` to an offset.
     """
-    if start == "earliest":
-        return messages
-    spark = messages.sparkSession
     if start == "latest":
-        if end_offsets is None:
-            end_offsets = messages.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next_offset"))
-        starts = end_offsets.select("topic", "partition", F.col("next_offset").alias("_start"))
-    else:
-        starts = spark.createDataFrame([(t, p, o) for (t, p), o in dict(start).items()],
-                                       "topic STRING, partition INT, _start BIGINT")
-    j = messages.join(F.broadcast(starts), ["topic", "partition"], "left")
-    return j.filter(F.col("offset") >= F.coalesce(F.col("_start"), F.lit(0))).drop("_start")
+        return present.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("start_offset"))
+    rows = [] if start == "earliest" else [(t, p, o) for (t, p), o in dict(start).items()]
+    return present.sparkSession.createDataFrame(rows, STARTS_DDL)
+
+
+def from_start(messages: DataFrame, starts: DataFrame) -> DataFrame:
+    """Records at or after the start offset of their topic partition."""
+    at = starts.select("topic", "partition", "start_offset")
+    return (messages.join(at, ["topic", "partition"], "left")
+            .filter(F.col("offset") >= F.coalesce("start_offset", "offset")).select(messages.columns))
 
 
-def kafka_starting_offsets(start: str | Mapping[tuple[str, int], int]) -> str:
+def kafka_starting_offsets(start: Start) -> str:
     """The same start as Kafka's ``startingOffsets`` option (JSON for explicit offsets)."""
     if isinstance(start, str):
         return start

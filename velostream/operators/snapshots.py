@@ -74,7 +74,7 @@ def decode_records(messages: DataFrame) -> DataFrame:
     return decoded
 
 
-def _is_reading():
+def is_reading():
     return (F.col("key_ok") & F.col("value_ok") & F.col("crt_dttm").isNotNull()
             & F.col("stt_id").isNotNull())
 
@@ -87,7 +87,7 @@ def readings(records: DataFrame) -> DataFrame:
     """
     payload = F.struct("stt_nm", "tot_rack_cnt", "tot_prk_cnt", "stt_lttd", "stt_lgtd",
                        F.col("timestamp").alias("arrived"))
-    latest = (records.filter(_is_reading())
+    latest = (records.filter(is_reading())
               .groupBy("stt_id", "crt_dttm")
               .agg(F.max_by(payload, arrival_order()).alias("r")))
     return latest.select("stt_id", "crt_dttm", *[F.col(f"r.{c}").alias(c) for c in READING_COLUMNS[2:]])
@@ -100,7 +100,7 @@ def with_reject_reason(records: DataFrame) -> DataFrame:
     and ``duplicate`` (a later arrival carries the same station and time). Null or non-integer
     levels are not rejected.
     """
-    candidate = _is_reading()
+    candidate = is_reading()
     # The latest arrival of each (station, time) comes from a grouped max (map-side combined, so
     # a huge group of redeliveries shrinks to one row per task) joined back on the key; AQE's skew
     # handling splits a hot key's rows across tasks in that join. Records without a full key match

@@ -63,19 +63,21 @@ def people_window_count_complete(spark: SparkSession, tables_dir: str) -> DataFr
     return windows.final_complete_counts(spark, run + "/out")
 
 
-def _people_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    msgs = _messages(spark, tables_dir, "people_feed")
-    return names.watermark_verdicts(msgs, names.explode_people(msgs))
+def _watermark_count(spark: SparkSession, tables_dir: str) -> windows.WatermarkPaths:
+    configure(spark)
+    paths = windows.WatermarkPaths(run_folder(spark, "people_watermark_count"))
+    windows.start_people_watermark_count(stream_table(spark, tables_dir, "people_feed"), paths).awaitTermination()
+    return paths
 
 
 def people_watermark_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """People per name and window with a one-hour watermark, one message per micro-batch."""
-    return names.watermark_counts(_people_verdicts(spark, tables_dir))
+    """People per name and window with a one-hour watermark, as with one message per micro-batch."""
+    return windows.final_window_counts(spark, _watermark_count(spark, tables_dir).counts)
 
 
 def people_watermark_late_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences the one-hour watermark drops as late, per window and name."""
-    return names.watermark_drops(_people_verdicts(spark, tables_dir))
+    return windows.late_drops(spark, _watermark_count(spark, tables_dir))
 
 
 def name_running_count(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 
 from velostream.operators import flow_reports as reports
 from velostream.operators import snapshots as snap
+from velostream.operators.arrival import late_readings
 from velostream.operators.layout import materialize
 from velostream.sinks import messages
 from velostream.session import configure, run_folder, unique_name
 from velostream.sinks.tables import create_external_table, register_partitions, write_partitioned
 from velostream.sources.messages import read_messages, stream_table, table_path
+from velostream.streaming import flows as live
 from velostream.streaming import levels
 
-FLOW_TABLE_DDL = ("stt_id STRING, stt_nm STRING, rent_cnt INT, return_cnt INT, lst_prk_cnt INT, "
-                  "stt_lttd STRING, stt_lgtd STRING, crt_dttm TIMESTAMP, ymd STRING, hh STRING")
+FLOW_TABLE_DDL = live.FLOW_TABLE_DDL
 FLOW_DATABASE = "velostream"
 
 
@@ -98,10 +99,18 @@ def station_latest_level(spark: SparkSession, tables_dir: str) -> DataFrame:
     return levels.current_latest_levels(spark, run + "/out")
 
 
+def station_flow_stream_late_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings that a flow job which only goes forward has to set aside, whole and with the reason."""
+    return late_readings(station_messages(spark, tables_dir))
+
+
 def station_flow_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The durable state of the incremental flow job after the whole feed."""
-    messages = station_messages(spark, tables_dir)
-    return snap.flow_state(snap.readings(snap.decode_records(messages)), snap.segment_table(snap.key_times(messages)))
+    """The durable state that the flow stream holds after the whole feed."""
+    configure(spark)
+    paths = live.FlowStreamPaths(run_folder(spark, "station_flow_state"))
+    live.start_flow_stream(stream_table(spark, tables_dir, "station_feed"), paths,
+                           f"{FLOW_DATABASE}.{unique_name('flow_state')}").awaitTermination()
+    return live.current_state(spark, paths)
 
 
 def station_directory(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,13 +8,10 @@ under the session's checkpoint root, and returns its final output as a batch Dat
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from velostream.functions.json import utf8
-from velostream.operators import offsets
 from velostream.session import configure, run_folder
 from velostream.sources.messages import decode, read_message_tables, stream_table, table_path
-from velostream.streaming import progress, totals
+from velostream.streaming import archive, progress, replay, totals
 from velostream.streaming.run import start as start_query
 
 # The five message logs. Jobs about "the message stream" subscribe to all of them at once; each
@@ -33,18 +30,20 @@ def station_running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_offset_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Next offset to read per topic partition after consuming every message log to the end."""
+    """Next offset to read per topic partition after one stream has consumed every message log to the end."""
     configure(spark)
     run = run_folder(spark, "feed_offset_progress")
-    for name in MESSAGE_TABLES:
-        q = progress.start_offset_progress(stream_table(spark, tables_dir, name),
-                                           f"{run}/{name}/progress", f"{run}/{name}/checkpoint")
-        q.awaitTermination()
-    frames = [progress.current_progress(spark, f"{run}/{name}/progress") for name in MESSAGE_TABLES]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    progress.start_offset_progress(stream_table(spark, tables_dir, *MESSAGE_TABLES), run + "/progress",
+                                   run + "/checkpoint").awaitTermination()
+    return progress.current_progress(spark, run + "/progress")
+
+
+def message_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive every message log unchanged by topic and arrival day; records and bytes of each day, read back."""
+    configure(spark)
+    run = run_folder(spark, "message_archive")
+    archive.start_archive(stream_table(spark, tables_dir, *MESSAGE_TABLES), run + "/archive", run + "/checkpoint").awaitTermination()
+    return archive.archived_days(archive.read_archive(spark, run + "/archive"))
 
 
 def message_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,13 +52,18 @@ def message_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode(read_message_tables(spark, [table_path(tables_dir, t) for t in MESSAGE_TABLES]))
 
 
-def feed_replay_from_offsets(spark: SparkSession, tables_dir: str, start="earliest") -> DataFrame:
-    """Records of every message log from a chosen start (``earliest``, ``latest`` or offsets)."""
+def feed_replay_from_offsets(spark: SparkSession, tables_dir: str, start="earliest", run: str | None = None) -> DataFrame:
+    """Records of every message log, read as one stream from a chosen start (``earliest``, ``latest`` or offsets).
+
+    With the ``run`` folder of an earlier call the stream resumes from its checkpoint, and ``start``
+    has no effect.
+    """
     configure(spark)
-    msgs = read_message_tables(spark, [table_path(tables_dir, t) for t in MESSAGE_TABLES])
-    chosen = offsets.from_start(msgs, start)
-    return chosen.select("topic", "partition", "offset", utf8(F.col("key")).alias("KEY"),
-                         utf8(F.col("value")).alias("VALUE"), "timestamp")
+    run = run or run_folder(spark, "feed_replay_from_offsets")
+    present = read_message_tables(spark, [table_path(tables_dir, t) for t in MESSAGE_TABLES])
+    replay.start_replay(stream_table(spark, tables_dir, *MESSAGE_TABLES), present, start, run + "/out",
+                        run + "/checkpoint").awaitTermination()
+    return spark.read.parquet(run + "/out")
 
 
 def feed_tolerate_loss(spark: SparkSession, tables_dir: str) -> DataFrame:

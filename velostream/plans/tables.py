@@ -36,7 +36,7 @@ def compact_partitions(spark: SparkSession, name: str, partition_cols: list[str]
     and written to a new version folder; each partition is then re-pointed at its new folder in
     one catalog call, so readers never see a half-compacted partition.
     """
-    replace_partitions(spark, name, spark.table(name), partition_cols, version_root)
+    replace_partitions(spark, name, spark.table(name), partition_cols, version_root, one_file=True)
 
 
 def station_flow_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from velostream.operators.layout import one_file_per_partition
 
@@ -62,29 +62,55 @@ def table_partitions(spark: SparkSession, name: str) -> list[dict[str, str]]:
     return out
 
 
-def replace_partitions(spark: SparkSession, name: str, df: DataFrame, partition_cols: Sequence[str],
-                       version_root: str, clear: Iterable[dict[str, str]] = ()) -> None:
-    """Replace whole partitions of table ``name`` with the rows of ``df``.
+def write_version(df: DataFrame, partition_cols: Sequence[str], root: str, one_file: bool = False) -> str:
+    """Write rows for whole partitions into a new folder under ``root`` and return it.
 
-    The new rows are written to a fresh version folder (one file per partition) and each touched
-    partition is re-pointed at its new folder in one catalog call. Partitions listed in ``clear``
-    that receive no rows are dropped from the table. Running it again with the same rows gives
-    the same table.
+    With ``one_file`` each partition is one file, written by one task.
     """
-    version = f"{version_root.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
-    one_file_per_partition(df, list(partition_cols)).write.partitionBy(*partition_cols).parquet(version)
-    # Read the folder names back with the table's own types, so '05' stays text.
-    written = partition_values(spark.read.schema(df.schema).parquet(version), partition_cols)
-    existing = {tuple(p[c] for c in partition_cols) for p in table_partitions(spark, name)}
-    qn = quote_name(name)
-    for p in written:
-        folder = version + "/" + "/".join(f"{c}={p[c]}" for c in partition_cols)
-        if tuple(p[c] for c in partition_cols) in existing:
+    version = f"{root.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
+    if one_file:
+        one_file_per_partition(df, list(partition_cols)).write.partitionBy(*partition_cols).parquet(version)
+    else:
+        write_partitioned(df, version, partition_cols)
+    return version
+
+
+def point_partitions(spark: SparkSession, name: str, folders: Iterable[tuple[dict[str, str], str]],
+                     clear: Iterable[dict[str, str]] = ()) -> None:
+    """Point partitions of table ``name`` at folders, one catalog call each; drop those listed in ``clear``."""
+    existing = [sorted(p.items()) for p in table_partitions(spark, name)]
+    qn, new = quote_name(name), []
+    for p, folder in folders:
+        if sorted(p.items()) in existing:
             spark.sql(f"ALTER TABLE {qn} PARTITION ({_partition_spec(p)}) SET LOCATION '{folder}'")
         else:
-            spark.sql(f"ALTER TABLE {qn} ADD IF NOT EXISTS PARTITION ({_partition_spec(p)}) LOCATION '{folder}'")
-    kept = {tuple(p[c] for c in partition_cols) for p in written}
+            new.append(f"PARTITION ({_partition_spec(p)}) LOCATION '{folder}'")
+    if new:
+        spark.sql(f"ALTER TABLE {qn} ADD IF NOT EXISTS {' '.join(new)}")
     for p in clear:
-        if tuple(p[c] for c in partition_cols) not in kept:
-            spark.sql(f"ALTER TABLE {qn} DROP IF EXISTS PARTITION ({_partition_spec(p)})")
+        spark.sql(f"ALTER TABLE {qn} DROP IF EXISTS PARTITION ({_partition_spec(p)})")
     spark.catalog.refreshTable(name)
+
+
+def written_folders(spark: SparkSession, version: str, schema: T.StructType,
+                    partition_cols: Sequence[str]) -> list[tuple[dict[str, str], str]]:
+    """The partitions written to ``version``, each with its folder.
+
+    The folder names are read back with the table's own types, so '05' stays text.
+    """
+    values = partition_values(spark.read.schema(schema).parquet(version), partition_cols)
+    return [(p, version + "/" + "/".join(f"{c}={p[c]}" for c in partition_cols)) for p in values]
+
+
+def replace_partitions(spark: SparkSession, name: str, df: DataFrame, partition_cols: Sequence[str],
+                       version_root: str, clear: Iterable[dict[str, str]] = (), one_file: bool = False) -> None:
+    """Replace whole partitions of table ``name`` with the rows of ``df``.
+
+    The new rows are written to a fresh version folder before the catalog is pointed at them, so
+    running it again with the same rows gives the same table. Partitions listed in ``clear`` that
+    receive no rows are dropped from it.
+    """
+    version = write_version(df, partition_cols, version_root, one_file)
+    folders = written_folders(spark, version, df.schema, partition_cols)
+    kept = [p for p, _ in folders]
+    point_partitions(spark, name, folders, [p for p in clear if p not in kept])

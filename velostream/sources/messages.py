@@ -53,11 +53,11 @@ def stream_messages(spark: SparkSession, folder: str, max_files_per_trigger: int
     return reader.parquet(folder)
 
 
-def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None,
+def stream_table(spark: SparkSession, tables_dir: str, *names: str, max_files_per_trigger: int | None = None,
                  tolerate_missing: bool = False) -> DataFrame:
-    """One message table of ``tables_dir`` as a stream: a single file or a folder of part files.
+    """Message tables of ``tables_dir`` as one stream, each a single file or a folder of part files.
 
-    The path is given as a pattern that only the table matches, since the file source takes a
+    The path is given as a pattern that only these tables match, since the file source takes a
     pattern for either form but a plain path for folders alone.
 
     ``tolerate_missing`` keeps the query running when a file listed for a batch has expired
@@ -68,7 +68,7 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if tolerate_missing:
         reader = reader.option("ignoreMissingFiles", "true")
-    return reader.parquet(f"{tables_dir.rstrip('/')}/{name}[.]parquet")
+    return reader.parquet(f"{tables_dir.rstrip('/')}/{{{','.join(names)}}}[.]parquet")
 
 
 def stream_kafka(spark: SparkSession, servers: str, topics: str, starting: str = "earliest",
@@ -93,11 +93,11 @@ def stream_kafka(spark: SparkSession, servers: str, topics: str, starting: str =
     return reader.load()
 
 
-def decode(messages: DataFrame) -> DataFrame:
-    """Keys and values as UTF-8 text (``KEY``, ``VALUE``), with the record's identity."""
+def decode(messages: DataFrame, *more: str) -> DataFrame:
+    """Keys and values as UTF-8 text (``KEY``, ``VALUE``), with the record's identity and ``more`` of its columns."""
     return messages.select(
         "topic", "partition", "offset",
-        utf8(F.col("key")).alias("KEY"), utf8(F.col("value")).alias("VALUE"),
+        utf8(F.col("key")).alias("KEY"), utf8(F.col("value")).alias("VALUE"), *more,
     )
 
 

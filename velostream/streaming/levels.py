@@ -1,38 +1,32 @@
-"""Each station's last known level, kept as streaming state."""
+"""Each station's last known level, kept up to date by a stream."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from velostream.operators import snapshots as snap
-from velostream.streaming.epochs import append_epoch, latest_per_key
 from velostream.streaming.run import start
 
-LATEST_SCHEMA = T.StructType([T.StructField("stt_id", T.StringType()), T.StructField("lst_prk_cnt", T.IntegerType()),
-                              T.StructField("crt_dttm", T.TimestampType())])
+READ_COLUMNS = ["topic", "partition", "offset", "timestamp", "stt_id", "crt_dttm", "tot_prk_cnt"]
 
 
 def start_latest_levels(messages: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
-    """Keep, per station, the level of its newest reading that has a level.
+    """Add the levels of all new readings to a log, by the day of the reading.
 
-    The state is one row per station (a streaming ``max_by``): a reading with a null level never
-    replaces a known one, and an older reading arriving late never replaces a newer one. Among
-    copies of one reading that carry a level, the latest arrival wins. Changed stations are written each batch.
+    A later copy can take back the level that a reading had, and then the station's level before it
+    counts again. So the readings themselves are the state, not the latest level alone. The file sink
+    records what each batch has written, so that a replayed batch isn't read twice.
     """
-    recs = snap.decode_records(messages).filter(
-        F.col("key_ok") & F.col("value_ok") & F.col("stt_id").isNotNull() & F.col("crt_dttm").isNotNull()
-        & F.col("tot_prk_cnt").isNotNull())
-    order = F.struct("crt_dttm", "timestamp", "partition", "offset")
-    latest = (recs.groupBy("stt_id")
-              .agg(F.max_by(F.struct("tot_prk_cnt", "crt_dttm"), order).alias("s"))
-              .select("stt_id", F.col("s.tot_prk_cnt").alias("lst_prk_cnt"), F.col("s.crt_dttm").alias("crt_dttm")))
-    return start(latest.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-            .foreachBatch(lambda batch, epoch: append_epoch(batch, out_path, epoch))
-            .trigger(availableNow=True), messages.sparkSession)
+    levels = (snap.decode_records(messages).filter(snap.is_reading()).select(*READ_COLUMNS)
+              .withColumn("day", F.to_date("crt_dttm")))
+    return start(levels.writeStream.format("parquet").option("path", out_path).option("checkpointLocation", checkpoint)
+                 .partitionBy("day").trigger(availableNow=True), messages.sparkSession)
 
 
 def current_latest_levels(spark: SparkSession, out_path: str) -> DataFrame:
-    return latest_per_key(spark, out_path, LATEST_SCHEMA, ["stt_id"])
+    """The level and time of each station's newest reading that has a level, its latest copy counting."""
+    level = F.max_by(F.struct("tot_prk_cnt"), snap.arrival_order())
+    readings = spark.read.parquet(out_path).groupBy("stt_id", "crt_dttm").agg(level.alias("r"))
+    return snap.latest_levels(readings.select("stt_id", "crt_dttm", "r.tot_prk_cnt"))

@@ -12,7 +12,7 @@ def line_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | N
     reader = spark.readStream.format("text")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(folder)
+    return reader.load(folder).select("value")
 
 
 def collect_lines(spark: SparkSession, folder: str, out: str, checkpoint: str,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from velostream.functions.json import object_ok, parse_object, utf8
 from velostream.operators import persons
 from velostream.sinks.tables import create_external_table, quote_name
 from velostream.streaming.epochs import append_epoch, replace_epoch
@@ -31,7 +32,8 @@ def ingest_batch(batch: DataFrame, epoch_id: int, table: str, rejects_path: str)
                  rejects_path, epoch_id)
     # A named partition is the only one that the statement overwrites.
     batch.sparkSession.sql(
-        f"INSERT OVERWRITE TABLE {quote_name(table)} PARTITION (epoch_id = {int(epoch_id)}) SELECT * FROM {{people}}",
+        f"INSERT OVERWRITE TABLE {quote_name(table)} PARTITION (epoch_id = {int(epoch_id)}) BY NAME "
+        "SELECT * FROM {people}",
         people=flat.filter("valid_json").select(*persons.PERSON_COLUMNS))
 
 
@@ -47,34 +49,33 @@ def read_person_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table).select(*persons.PERSON_COLUMNS)
 
 
-# Field extraction a batch job states in SQL over a micro-batch view.
+# Field extraction a batch job states in SQL over a micro-batch view. JSON is the value where it is an
+# object, and null where it is malformed.
 MICROBATCH_FIELDS_SQL = """
-SELECT `offset`, `partition`, VALUE,
-       get_json_object(VALUE, '$.name') AS NAME,
-       get_json_object(VALUE, '$.address.country') AS COUNTRY,
-       get_json_object(VALUE, '$.address.city') AS CITY,
-       CASE WHEN get_json_object(VALUE, '$.age') RLIKE '^-?[0-9]+$'
-            THEN try_cast(get_json_object(VALUE, '$.age') AS INT) END AS AGE
-FROM (SELECT `offset`, `partition`, CAST(value AS STRING) AS VALUE FROM {view})
+SELECT `offset`, `partition`, CAST(value AS STRING) AS VALUE,
+       get_json_object(JSON, '$.name') AS NAME,
+       get_json_object(JSON, '$.address.country') AS COUNTRY,
+       get_json_object(JSON, '$.address.city') AS CITY,
+       CASE WHEN get_json_object(JSON, '$.age') RLIKE '^-?[0-9]+$'
+            THEN try_cast(get_json_object(JSON, '$.age') AS INT) END AS AGE
+FROM {view}
 """
 
 
 def start_microbatch_sql(messages: DataFrame, view: str, out_path: str, checkpoint: str,
                          shared: bool = False) -> StreamingQuery:
-    """Expose each micro-batch as a view and extract person fields with SQL.
+    """Expose each micro-batch as views and extract person fields with SQL.
 
-    With ``shared`` the batch is a global temporary view (``global_temp.<view>``), visible to
-    every session of the application; otherwise a view of the batch's own session.
+    The batch is a view of its own session, and a global temporary view (``global_temp.<view>``) for
+    every session of the application; ``shared`` says which of them the extraction reads.
     """
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        if shared:
-            batch.createOrReplaceGlobalTempView(view)
-            source = f"global_temp.{quote_name(view)}"
-        else:
-            batch.createOrReplaceTempView(view)
-            source = quote_name(view)
-        append_epoch(spark.sql(MICROBATCH_FIELDS_SQL.format(view=source)), out_path, epoch_id)
+        text = utf8(F.col("value"))
+        exposed = batch.withColumn("JSON", F.when(object_ok(parse_object(text, ["name"])), text))
+        exposed.createOrReplaceTempView(view)
+        exposed.createOrReplaceGlobalTempView(view)
+        source = f"global_temp.{quote_name(view)}" if shared else quote_name(view)
+        append_epoch(batch.sparkSession.sql(MICROBATCH_FIELDS_SQL.format(view=source)), out_path, epoch_id)
 
     return start(messages.writeStream.option("checkpointLocation", checkpoint)
             .foreachBatch(on_batch).trigger(availableNow=True), messages.sparkSession)

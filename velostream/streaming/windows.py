@@ -8,7 +8,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from velostream.operators import names
-from velostream.streaming.epochs import append_epoch, latest_epoch, latest_per_key
+from velostream.operators.layout import persisted
+from velostream.streaming.epochs import append_epoch, epoch_rows, latest_epoch, latest_per_key, read_epochs
 from velostream.streaming.run import start
 
 WINDOW_COUNT_SCHEMA = T.StructType([
@@ -42,6 +43,60 @@ def final_window_counts(spark: SparkSession, out_path: str) -> DataFrame:
     return latest_per_key(spark, out_path, WINDOW_COUNT_SCHEMA, ["window_start", "window_end", "NAME"])
 
 
+GREATEST_SCHEMA = T.StructType([T.StructField("greatest", T.LongType())])  # microseconds
+DROPS_SCHEMA = T.StructType([f for f in WINDOW_COUNT_SCHEMA.fields if f.name != "window_end"])
+
+
+class WatermarkPaths:
+    """Folders of one watermarked count: emitted counts, drops, state and the query checkpoint."""
+
+    def __init__(self, root: str):
+        self.counts = f"{root}/counts"
+        self.drops = f"{root}/drops"
+        self.open_windows = f"{root}/state/windows"
+        self.greatest = f"{root}/state/greatest"
+        self.checkpoint = f"{root}/checkpoint"
+
+
+def count_batch(batch: DataFrame, epoch_id: int, paths: WatermarkPaths) -> None:
+    """Add one micro-batch to the counts of the windows that are still open.
+
+    The groups that the batch changed are emitted, as in update mode. Windows that end at or before the
+    new watermark can't change any more and leave the state, which is written last; a replayed batch
+    starts from the state as it was and emits the same.
+    """
+    spark, keys = batch.sparkSession, ["window_start", "window_end", "NAME"]
+    earlier = epoch_rows(spark, paths.greatest, GREATEST_SCHEMA, epoch_id - 1).agg(F.max("greatest")).first()[0]
+    with persisted(names.watermark_verdicts(batch, earlier)) as verdicts:
+        new = names.watermark_counts(verdicts)
+        before = epoch_rows(spark, paths.open_windows, WINDOW_COUNT_SCHEMA, epoch_id - 1)
+        both = new.withColumn("new", F.lit(True)).unionByName(before.withColumn("new", F.lit(False)))
+        with persisted(both.groupBy(*keys).agg(F.sum("count").alias("count"), F.max("new").alias("new"))) as totals:
+            append_epoch(totals.filter("new").drop("new"), paths.counts, epoch_id)
+            append_epoch(names.watermark_drops(verdicts).withColumnRenamed("dropped", "count"), paths.drops, epoch_id)
+            greatest = max((x for x in (earlier, verdicts.agg(F.unix_micros(F.max("greatest"))).first()[0]) if x is not None), default=None)
+            closed = F.unix_micros("window_end") <= (greatest or 0) - names.WATERMARK_DELAY_SECONDS * 1_000_000
+            append_epoch(totals.filter(~closed).drop("new"), paths.open_windows, epoch_id)
+    append_epoch(spark.createDataFrame([(greatest,)], GREATEST_SCHEMA), paths.greatest, epoch_id)
+
+
+def start_people_watermark_count(messages: DataFrame, paths: WatermarkPaths, available_now: bool = True) -> StreamingQuery:
+    """Count sightings per name and window with a one-hour watermark that moves with every message.
+
+    However many messages a micro-batch holds, the result is that of one message per batch, so it doesn't
+    depend on how the stream is split, stopped and started again.
+    """
+    writer = (messages.writeStream.outputMode("update").option("checkpointLocation", paths.checkpoint)
+              .foreachBatch(lambda batch, epoch: count_batch(batch, epoch, paths)))
+    return start(writer.trigger(availableNow=True) if available_now else writer, messages.sparkSession)
+
+
+def late_drops(spark: SparkSession, paths: WatermarkPaths) -> DataFrame:
+    """How many sightings the watermark has dropped so far, per window and name."""
+    return (read_epochs(spark, paths.drops, DROPS_SCHEMA).distinct().groupBy("window_start", "NAME")
+            .agg(F.sum("count").alias("dropped")))
+
+
 NAME_COUNT_SCHEMA = T.StructType([T.StructField("NAME", T.StringType()), T.StructField("count", T.LongType())])
 
 
