@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from velostream.operators import layout
 from velostream.operators import postings as ops
+from velostream.operators import skills
 from velostream.session import configure, run_folder, unique_name
 from velostream.sinks.tables import create_external_table
 from velostream.sources.catalog import read_table
@@ -46,6 +47,17 @@ def skill_demand_distinct_jobs_approx(spark: SparkSession, tables_dir: str) -> D
     return ops.distinct_jobs_per_skill(_postings(spark, tables_dir), _skills(spark, tables_dir))
 
 
+def skill_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Skills that jobs ask for together, and how much more often than by chance."""
+    configure(spark)
+    return skills.skill_pairs(_skills(spark, tables_dir))
+
+
+def skill_pay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median yearly pay per skill, experience level and currency."""
+    return skills.skill_pay(_postings(spark, tables_dir), _skills(spark, tables_dir))
+
+
 def postings_full_time_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Postings whose displayed work type is exactly Full-time, and all postings."""
     return ops.full_time_count(_postings(spark, tables_dir))

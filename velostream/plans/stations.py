@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from velostream.operators import flow_reports as reports
 from velostream.operators import snapshots as snap
 from velostream.operators.arrival import late_readings
+from velostream.operators.forecast import forecast_last_day
 from velostream.operators.layout import materialize
+from velostream.operators.nearby import nearest_with_bikes, positions
 from velostream.sinks import messages
 from velostream.session import configure, run_folder, unique_name
 from velostream.sinks.tables import create_external_table, register_partitions, write_partitioned
@@ -168,6 +170,24 @@ def station_empty_full_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.empty_full_time(snap.placed_readings(station_messages(spark, tables_dir)))
 
 
+def network_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bikes in the whole network, and empty and full stations, at every snapshot time."""
+    feed = station_messages(spark, tables_dir)
+    segs = snap.segment_table(snap.key_times(feed))
+    return reports.availability(snap.with_segments(snap.readings(snap.decode_records(feed)), segs), segs)
+
+
+def station_nearby_bikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each station the three nearest others that have bikes."""
+    reads = materialize(snap.readings(station_records(spark, tables_dir)))
+    return nearest_with_bikes(positions(snap.directory(reads)), snap.latest_levels(reads), 3)
+
+
+def station_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly rentals of each station on the feed's last day, as forecast from the earlier days, and actual."""
+    return forecast_last_day(materialize(reports.hourly(flow_rows(spark, tables_dir))))
+
+
 def station_feed_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly data-quality counts of the snapshot feed."""
     return reports.feed_quality(snap.with_reject_reason(station_records(spark, tables_dir)))

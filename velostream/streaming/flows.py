@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -149,9 +149,9 @@ def process_batch(batch: DataFrame, epoch_id: int, paths: FlowStreamPaths, table
     known = epoch_rows(spark, paths.position, POSITION_SCHEMA, epoch_id - 1).collect()
     records = (snap.decode_records(batch).drop("raw_key", "raw_value").filter(F.col("key_ok") & F.col("crt_dttm").isNotNull())
                .withColumn("hour", _hour("crt_dttm")).withColumn("ymd", F.left("hour", F.lit(8))))
-    with persisted(records):
-        write_partitioned(records, paths.log, ["ymd"])
-        first, last = records.agg(F.min("hour"), F.max("hour")).first()
+    seen = Observation()
+    write_partitioned(records.observe(seen, F.min("hour").alias("first"), F.max("hour").alias("last")), paths.log, ["ymd"])
+    first, last = seen.get["first"], seen.get["last"]
     if first is None:
         append_epoch(spark.createDataFrame(known, POSITION_SCHEMA), paths.position, epoch_id)
         return
