@@ -27,3 +27,22 @@ SELECT DISTINCT job_id, company_id, title, work_type, listed_time FROM postings"
 JOB_SKILLS_ORPHANS_SQL = """
 SELECT job_id, skill_abr, count(*) AS n_rows FROM job_skills
 WHERE job_id NOT IN (SELECT job_id FROM postings) GROUP BY ALL"""
+
+
+SKILL_PAIRS_SQL = """
+WITH asked AS (SELECT DISTINCT job_id, skill_abr FROM job_skills),
+     per_skill AS (SELECT skill_abr, count(*) AS n FROM asked GROUP BY skill_abr),
+     pair AS (SELECT a.skill_abr AS skill_a, b.skill_abr AS skill_b, count(*) AS n_jobs
+              FROM asked a JOIN asked b ON a.job_id = b.job_id AND a.skill_abr < b.skill_abr GROUP BY ALL)
+SELECT skill_a, skill_b, n_jobs, n_jobs * (SELECT count(DISTINCT job_id) FROM asked) / (x.n * y.n) AS lift
+FROM pair JOIN per_skill x ON x.skill_abr = skill_a JOIN per_skill y ON y.skill_abr = skill_b"""
+
+SKILL_PAY_SQL = """
+WITH paid AS (
+  SELECT DISTINCT job_id, formatted_experience_level, currency,
+         coalesce(med_salary, (min_salary + max_salary) / 2)
+         * CASE pay_period WHEN 'YEARLY' THEN 1 WHEN 'MONTHLY' THEN 12 WHEN 'WEEKLY' THEN 52 WHEN 'HOURLY' THEN 2080 END AS pay
+  FROM postings)
+SELECT skill_abr, formatted_experience_level, currency, count(*) AS n_jobs, median(pay) AS median_pay
+FROM (SELECT DISTINCT job_id, skill_abr FROM job_skills) JOIN paid USING (job_id)
+WHERE pay IS NOT NULL GROUP BY ALL"""

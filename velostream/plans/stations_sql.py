@@ -200,3 +200,29 @@ SELECT stt_id, crt_dttm, old_capacity, tot_rack_cnt AS new_capacity FROM (
               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS old_capacity
   FROM readings)
 WHERE tot_rack_cnt IS NOT NULL AND old_capacity IS NOT NULL AND tot_rack_cnt <> old_capacity"""
+
+
+NETWORK_AVAILABILITY_SQL = "WITH " + STATION_RECORDS.strip() + """,
+known AS (SELECT * FROM obs WHERE tot_prk_cnt IS NOT NULL),
+held AS (
+  SELECT s.ts, k.stt_id, k.tot_prk_cnt, k.tot_rack_cnt
+  FROM segs s JOIN known k ON k.seg_no = s.seg_no AND k.crt_dttm <= s.ts
+  QUALIFY row_number() OVER (PARTITION BY s.ts, k.stt_id ORDER BY k.crt_dttm DESC) = 1)
+SELECT s.ts AS crt_dttm, count(h.stt_id) AS n_stations, CAST(coalesce(sum(h.tot_prk_cnt), 0) AS BIGINT) AS bikes,
+       count(*) FILTER (h.tot_prk_cnt = 0) AS n_empty, count(*) FILTER (h.tot_prk_cnt >= h.tot_rack_cnt) AS n_full
+FROM segs s LEFT JOIN held h USING (ts) GROUP BY s.ts"""
+
+# Distances are rounded, since the two engines' trigonometric functions differ in the last digits.
+STATION_NEARBY_BIKES_SQL = "WITH " + STATION_RECORDS.strip() + """,
+place AS (
+  SELECT stt_id, TRY_CAST(arg_max([stt_lttd], crt_dttm)[1] AS DOUBLE) AS lat, TRY_CAST(arg_max([stt_lgtd], crt_dttm)[1] AS DOUBLE) AS lon
+  FROM readings GROUP BY stt_id HAVING lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180),
+level AS (SELECT stt_id, arg_max(tot_prk_cnt, crt_dttm) AS bikes FROM readings WHERE tot_prk_cnt IS NOT NULL GROUP BY stt_id),
+pair AS (
+  SELECT a.stt_id, b.stt_id AS near_stt_id, l.bikes,
+         2 * 6371000 * asin(sqrt(least(1, sin(radians(b.lat - a.lat) / 2) ** 2
+           + cos(radians(a.lat)) * cos(radians(b.lat)) * sin(radians(b.lon - a.lon) / 2) ** 2))) AS distance_m
+  FROM place a JOIN place b ON a.stt_id <> b.stt_id JOIN level l ON l.stt_id = b.stt_id AND l.bikes > 0)
+SELECT stt_id, CAST(row_number() OVER (PARTITION BY stt_id ORDER BY distance_m, near_stt_id) AS INTEGER) AS rank,
+       near_stt_id, round(distance_m, 3) AS distance_m, bikes
+FROM pair QUALIFY rank <= 3"""
