@@ -4,9 +4,9 @@ Two sets of shingles that are that alike differ in at most (|A| + |B|) / 7 shing
 dealt over one block more than that, for the sizes of its band, and each block keeps the XOR of
 its shingles: the blocks' Hamming distance is at most the sets' difference, so that at least one
 block of two alike sets is equal. Rows of equal blocks are sorted together and compared with the
-neighbours before them, and what looks alike is verified on the shingles themselves.
+neighbours before them; the nearest that looks alike is verified on the shingles themselves.
 
-Where more rows have an equal block than neighbours are compared, and these rows are not all in one
+Where more rows have an equal block than that covers, and these rows are not all in one
 group yet, all of them are compared: first by their minima, which gathers the groups that a link
 could join, and then each such gathering on its shingles, in pairs of blocks of bounded size.
 
@@ -147,10 +147,10 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs (a, b) of neighbours with an equal key whose minima look alike, and the open keys.
+    """For each row the nearest neighbour before it with an equal key whose minima look alike, and the open keys.
 
-    A key is open if it has rows that were not compared: more than NEIGHBOURS apart, or perhaps in
-    the task before or after this one.
+    A key is open if it has rows that were not compared, more than NEIGHBOURS apart or perhaps in the
+    task before or after this one, or rows that look like several neighbours, of which one is given.
     """
     held = [np.empty(0, np.int64)] * 3
     last = None
@@ -160,16 +160,19 @@ def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         held = [np.concatenate([h, c.to_numpy()]) for h, c in zip(held, batch.columns)]
         keys, ids, bits = held
-        found = [np.empty((0, 2), np.int64)]
+        found, linked, several = [np.empty((0, 2), np.int64)], np.zeros(len(keys), bool), [keys[:0]]
         for apart in range(1, min(NEIGHBOURS, len(keys) - 1) + 1):
             first = max(apart, len(keys) - fresh)
             where = np.flatnonzero(keys[first:] == keys[first - apart:len(keys) - apart]) + first
             equal = 64 - np.bitwise_count((bits[where] ^ bits[where - apart]).view(np.uint64))
             where = where[equal >= MIN_EQUAL_BITS]
+            several.append(keys[where[linked[where]]])
+            where = where[~linked[where]]
+            linked[where] = True
             found.append(np.stack([np.maximum(ids[where], ids[where - apart]), np.minimum(ids[where], ids[where - apart])], 1))
         far = keys[NEIGHBOURS + 1:]
         yield _found(np.unique(np.concatenate(found), axis=0),
-                     np.unique(np.append(far[far == keys[:len(far)]], keys[:1] if last is None else keys[:0])))
+                     np.unique(np.concatenate([far[far == keys[:len(far)]], *several, keys[:1] if last is None else keys[:0]])))
         last = keys[-1:]
         held = [x[-NEIGHBOURS - 1:] for x in held]
     if last is not None:
@@ -239,7 +242,7 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     left = sets.withColumnsRenamed({"id": "a", "shingles": "of_a"})
     right = sets.withColumnsRenamed({"id": "b", "shingles": "of_b"})
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "of_a", "of_b").mapInArrow(_verified, "a long, b long")
+    return pairs.join(left.hint("merge"), "a").join(right.hint("merge"), "b").select("a", "b", "of_a", "of_b").mapInArrow(_verified, "a long, b long")
 
 
 def _between(pairs: DataFrame, joined: DataFrame) -> DataFrame:
@@ -290,7 +293,7 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     pairs = found.filter("open is null").select("a", "b", "count")
 
     ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    sets = written(texts.join(ids, texts["doc_id"] == ids["id"]).select("id", "text").dropDuplicates(["id"])
+    sets = written(texts.hint("merge").join(ids, texts["doc_id"] == ids["id"]).select("id", "text").dropDuplicates(["id"])
                    .mapInArrow(_hashed, "id long, shingles binary"), "shingle-hashes")
     # First one likely link for each text, then only the pairs that these have not joined.
     likely = pairs.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))

@@ -55,12 +55,15 @@ def _repeated_words(found: Column) -> Column:
     return F.when(F.size(found) < 4, 0).otherwise(F.get(bound, F.lit(0))).cast("long")
 
 
-def text_statistics(documents: DataFrame) -> DataFrame:
-    """doc_id and counts over each whole text; a null text has no words. Rows stay as they are, repeated ones too."""
+def text_statistics(documents: DataFrame, *more: str) -> DataFrame:
+    """doc_id and counts over each whole text; a null text has no words. Rows stay as they are, repeated ones too.
+
+    The columns named in ``more`` stay beside the counts.
+    """
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split("plain", "\n"), lambda line: F.btrim(line, F.lit(BLANKS)) != "")
-    return (documents.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("plain"), words(text).alias("words"))
-            .select("doc_id",
+    return (documents.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("plain"), words(text).alias("words"), *more)
+            .select("doc_id", *more,
                     F.size("words").cast("long").alias("n_words"),
                     F.length(F.translate("plain", BLANKS, "")).cast("long").alias("word_chars"),
                     _count(F.col("plain"), SYMBOLS).alias("n_symbols"),
@@ -175,21 +178,28 @@ def _prune(rule: Rule, rows: DataFrame) -> Rule:
     return best if precision >= MIN_PRECISION and low >= 1 else ()
 
 
-def judge(statistics: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add base_failed, kept and rule to a written table of text statistics.
+def rules_from_labels(statistics: DataFrame, labels: DataFrame) -> list[Rule]:
+    """Learn rules from a written table of text statistics and ``labels`` (doc_id, quality: 0 low, 1 good).
 
-    ``labels`` has doc_id and quality (0 low, 1 good); labels that are null, repeated with another
-    value or of unknown documents teach nothing.
+    Labels that are null, repeated with another value or of unknown documents teach nothing.
     """
     agreed = (labels.filter("doc_id is not null and quality is not null").groupBy("doc_id")
               .agg(F.min("quality").alias("quality"), F.max("quality").alias("most")).filter("quality = most"))
-    labelled = written(statistics.filter(~base_failed())
-                       .join(agreed.select("doc_id", (F.col("quality") == 0).alias("low")), "doc_id"), "labelled")
-    rules = learn_rules(labelled)
+    return learn_rules(written(statistics.filter(~base_failed()).join(
+        agreed.select("doc_id", (F.col("quality") == 0).alias("low")), "doc_id"), "labelled"))
+
+
+def apply_rules(statistics: DataFrame, rules: list[Rule]) -> DataFrame:
+    """Add base_failed, kept and rule to text statistics."""
     judged = statistics.withColumn("base_failed", base_failed()).withColumn("rule", rejected_by(rules))
     return judged.withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull())
 
 
+def judge(statistics: DataFrame, labels: DataFrame) -> DataFrame:
+    """Learn rules from a written table of text statistics and ``labels``, and apply them to the table."""
+    return apply_rules(statistics, rules_from_labels(statistics, labels))
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The verdict on every document with the counts that led to it."""
     statistics = written(text_statistics(read_table(spark, tables_dir, "documents")), "text-statistics")

@@ -21,7 +21,7 @@ UNSURE = ("\0", "  ", "\n\n", " \n", "\n ", " .", " ,", "\n.", "\n,")
 ODD_STOP = re.compile(r"[.,](?<![^\W_][.,])")
 ODD_BLANK = re.compile(r"[^\S\n ]")
 BYTE_BPE_FILE = "byte_bpe_50k.json"
-MAX_PIECES = 1_200_000  # remembered per worker; beyond it the memory starts anew, ids stay the same
+MAX_PIECES = 400_000  # remembered per worker; beyond it the memory starts anew, ids stay the same
 _encoders: dict[str, TextEncoder] = {}
 
 
