@@ -17,12 +17,11 @@ WORDS = [f"w{k}" for k in range(400)]
 LONG = " ".join(WORDS)
 # Made up for the tests: empty, blank, repeated and very long texts.
 ODD = [None, "", " \n\t ", "one", "one", LONG, LONG, LONG.replace("w7 ", "x "), LONG.upper(), "a b\n\na b\r\na b",
-       "x" * 5000, LONG * 20, "É ñ 𝒳 . , ..", "<|endoftext|> ends"]
+       "x" * 5000, LONG * 20, "É ñ 𝒳 . , ..", "<|endoftext|> ends", "a <|endoftext|> b<|endoftext|>."]
 
 
 def _tokens(text):
     tokenizer = Tokenizer.from_file(default_tokenizer())
-    tokenizer.encode_special_tokens = True
     return np.array(tokenizer.encode(text or "", add_special_tokens=False).ids, "<u4")
 
 

@@ -45,13 +45,15 @@ class TokenFileWriter:
         self.sink, self.frame_bytes = sink, frame_bytes
         self.compressor = zstandard.ZstdCompressor(level=3, write_checksum=True)
         self.waiting: list[bytes] = []
+        self.waiting_bytes = 0
         self.frames: list[tuple[int, int, int]] = []  # compressed size, size, checksum
         self.index: list[tuple[int | None, int, int]] = []
 
     def add(self, doc_id: int | None, ids: bytes) -> None:
         self.index.append((doc_id, len(ids) // 4, len(self.frames)))
         self.waiting.append(ids)
-        if sum(map(len, self.waiting)) >= self.frame_bytes:
+        self.waiting_bytes += len(ids)
+        if self.waiting_bytes >= self.frame_bytes:
             self._end_frame()
 
     def _end_frame(self) -> None:
@@ -59,7 +61,7 @@ class TokenFileWriter:
         packed = self.compressor.compress(plain)
         self.sink.write(packed)
         self.frames.append((len(packed), len(plain), xxhash.xxh64_intdigest(plain) & 0xFFFFFFFF))
-        self.waiting = []
+        self.waiting, self.waiting_bytes = [], 0
 
     def close(self) -> int:
         """End the file; returns how many ids it holds."""

@@ -39,13 +39,15 @@ class TextEncoder(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        # Where the name of a special token stands in a text, the tokenizer reads it as that token.
+        special = [re.escape(x.content) for x in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile(f"({'|'.join(special) or '(?!)'})")
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; a null text counts as empty."""
         if len(self) > MAX_PIECES:
             self.clear()
-        parted = [_pieces(text or "") for text in texts]
+        parted = [self._parts(text or "") for text in texts]
         new = list(set(chain.from_iterable(parted)).difference(self))
         for at in range(0, len(new), 10_000):
             some = new[at:at + 10_000]
@@ -53,6 +55,12 @@ class TextEncoder(dict):
             self.update(zip(some, (array("I", x.ids).tobytes() for x in found)))
         return [b"".join(map(self.__getitem__, parts)) for parts in parted]
 
+    def _parts(self, text: str) -> list[str]:
+        if not self.special.search(text):
+            return _pieces(text)
+        parts = self.special.split(text)
+        return [x for k, part in enumerate(parts) for x in ([part] if k % 2 else _pieces(part))]
+
 
 def encoder(tokenizer_file: str) -> TextEncoder:
     """This worker's encoder for a tokenizer file."""
