@@ -64,8 +64,40 @@ def test_pages_with_and_without_an_article(spark):
 
 
 def test_tree_matching_counts_common_nodes():
-    a, b = pages.tree("<div><p>a</p><ul><li>1</ul></div>"), pages.tree("<div><p>b</p><hr><ul><li>1<li>2</ul></div>")
+    (a, _), (b, _) = pages.parse("<div><p>a</p><ul><li>1</ul></div>"), pages.parse("<div><p>b</p><hr><ul><li>1<li>2</ul></div>")
     assert pages.matched(a, b)[0] == 5
+    # Only one of two children in different order can be matched, and the heavier one is.
+    (a, _), (b, _) = pages.parse("<p>a</p><ul><li>1</ul>"), pages.parse("<ul><li>1</ul><p>b</p>")
+    size, pairs = pages.matched(a, b)
+    assert size == 3 and [x.name for x, _ in pairs] == ["", "ul", "li"]
+
+
+def test_text_common_to_a_host_is_template(spark):
+    # Made-up pages without an article element: site name and notice are the same on all of one host.
+    made = "<div>Site</div><div><h1>Title {0}</h1><div>Text of page {0}</div><p>Same on all.</p></div><div class='related-work'>Work {0}</div>"
+    rows = [(k, f"http://a.org/{k}", made.format(k)) for k in range(12)] + [(20, "http://b.org/", made.format(20))]
+    # Copies of one text that differ in a word have no template.
+    rows += [(k, f"http://copies.org/{k}", f"<p>{'The same long text. ' * 9}</p><div>And {k}</div>") for k in range(30, 42)]
+    got = {r.page_id: r.text for r in pages.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(got[k] == f"Title {k}\nText of page {k}\nWork {k}" for k in range(12))
+    assert got[20] == "Site\nTitle 20\nText of page 20\nSame on all.\nWork 20"
+    assert all(got[k] == ("The same long text. " * 9).strip() + f"\nAnd {k}" for k in range(30, 42))
+
+
+@pytest.mark.parametrize("tag", ["p", "li", "td", "div", "b", "section class=x"])
+def test_many_unclosed_tags(tag):
+    made = ["".join(f"<{tag}>{page} {k} " for k in range(5000)) for page in range(3)]
+    text = pages.main_text(made[0], pages.learn_template(made))
+    assert text.split() == [x for k in range(5000) for x in ("0", str(k))]
+
+
+def test_end_tags_that_may_be_left_out():
+    page = "<ul><li>a<ul><li>b</ul>c<li>d</ul><table><tr><td>e<td>f<tr><td><p>g</table><b>h<p>i</b>j</p>k<script>x</script>l"
+    assert pages.main_text(page, None).split("\n") == ["a", "b", "c", "d", "e", "f", "g", "h", "ij", "kl"]
+
+
+def test_pages_of_an_empty_table(spark):
+    assert pages.extract_text(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []
 
 
 # Made-up chat turns; the texts try to forge turns.
