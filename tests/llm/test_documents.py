@@ -118,7 +118,7 @@ def test_similar_documents_on_odd_rows(spark):
     edited = " ".join("y" if k in (50, 150) else w for k, w in enumerate(WORDS))
     docs = documents(spark, [*ODD, edited, (None, LONG)][:-1] + [(None, LONG), (99, "w1 w2 w3"), (98, "W1  w2\nw3")])
     groups = {r.doc_id: r.component_id for r in jaccard.similar_documents(docs).collect()}
-    assert {groups[k] for k in (5, 6, 7, 8, 14)} == {5}
+    assert {groups[k] for k in (5, 6, 7, 8, len(ODD))} == {5}
     assert groups[3] == groups[4] == 3 and groups[98] == groups[99] == 98
     assert (groups[0], groups[1], groups[2]) == (0, 1, 2) and groups[None] is None
 
@@ -157,6 +157,18 @@ def test_repeats_go_in_all_places(spark):
     assert got[4] == (300, 1, b"") and got[5] == got[6] == (300, 1, b"")
 
 
+def test_places_of_many_matches_by_direct_search(spark):
+    # Made-up addresses; more matches than fit in one run, and none at all.
+    made = [" 𝒳é".join(f"u{k}@ex{k}.org 10.0.{k % 300}.1" for k in range(n)) for n in (0, 1, 255, 256, 257, 1500)]
+    found = personal_data.find_personal_data(documents(spark, made)).select("doc_id", "spans").collect()
+    for r in found:
+        text = made[r.doc_id]
+        expected = [(m.start(), 0, m.end()) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", text)]
+        expected += [(m.start(), 1, m.end()) for m in re.finditer(r"[0-9]+(?:\.[0-9]+){3}", text)
+                     if max(map(int, m[0].split("."))) <= 255]
+        assert [(s.start, s.kind, s.end) for s in r.spans] == sorted(expected)
+
+
 def test_personal_data(spark):
     # Made-up addresses and numbers of the documented test ranges.
     text = ("mail a.b@example.org, host 192.0.2.7 not 1.2.3.400, card 4111 1111 1111 1111 or 4111 1111 1111 1112, "

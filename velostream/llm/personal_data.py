@@ -21,6 +21,7 @@ from velostream.llm.tables import read_table
 CONTEXT_CHARS = 40
 CONTEXT_BONUS = 0.4
 MIN_SCORE = 0.5
+RUN = 256
 LOCAL = r"[A-Za-z0-9._%+-]"
 
 
@@ -66,23 +67,44 @@ def _is_valid(kind: Kind, found: Column) -> Column:
     return _mod97(found) if kind.name == "iban" else F.lit(True)
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def running_totals(numbers: Column) -> Column:
+    """The sum of an array's numbers up to each of them.
+
+    Arrays grow by copying, so the totals are made within runs of RUN numbers first, then over the runs.
+    """
+    def add(totals: Column, number: Column) -> Column:
+        return F.concat(totals, F.array(F.coalesce(F.try_element_at(totals, F.lit(-1)), F.lit(0)) + number))
+
+    none = F.array().cast("array<int>")
+    runs = _bound(numbers, lambda all_: F.transform(F.sequence(F.lit(1), F.greatest(F.size(all_), F.lit(1)), F.lit(RUN)), lambda at: F.aggregate(
+        F.slice(all_, at, F.lit(RUN)), none, add)))
+
+    def joined(runs: Column) -> Column:
+        ends = F.aggregate(runs, none, lambda totals, run: add(totals, F.coalesce(F.try_element_at(run, F.lit(-1)), F.lit(0))))
+        return F.flatten(F.zip_with(runs, ends, lambda run, end: F.transform(run, lambda x: x + end - F.element_at(run, -1))))
+
+    return _bound(runs, joined)
+
+
 def _spans(kind: Kind, text: Column, matches: Column) -> Column:
     """The confirmed spans of a kind: its number, start, end and score.
 
     The text between the matches gives their places, in code points.
     """
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,match:string,before:string>>").alias("found"))
+    items = F.zip_with(matches, F.slice(F.split(text, kind.pattern, -1), 1, F.size(matches)),
+                       lambda match, gap: F.struct(match.alias("match"), F.right(gap, F.lit(CONTEXT_CHARS)).alias("before"),
+                                                   (F.length(gap) + F.length(match)).alias("chars")))
 
-    def place(state: Column, item: Column) -> Column:
-        begins = state["at"] + F.length(item["gap"])
-        return F.struct((begins + F.length(item["match"])).alias("at"),
-                        F.concat(state["found"], F.array(F.struct(
-                            begins.alias("start"), item["match"].alias("match"),
-                            F.right(item["gap"], F.lit(CONTEXT_CHARS)).alias("before")))).alias("found"))
+    def place(items: Column) -> Column:
+        return F.zip_with(items, running_totals(F.transform(items, lambda x: x["chars"])), lambda x, end: F.struct(
+            (end - F.length(x["match"])).alias("start"), x["match"].alias("match"), x["before"].alias("before")))
 
-    items = F.zip_with(matches, F.slice(F.split(text, kind.pattern, -1), 1, F.size(matches)),
-                       lambda match, gap: F.struct(match.alias("match"), gap.alias("gap")))
-    placed = F.aggregate(items, start, place, lambda state: state["found"])
+    placed = _bound(items, place)
 
     def scored(x: Column) -> Column:
         near = x["before"].rlike(rf"(?i)\b(?:{kind.context})") if kind.context else F.lit(False)
