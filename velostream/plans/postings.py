@@ -6,7 +6,7 @@ import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velostream.operators import layout
+from velostream.operators import layout, pay
 from velostream.operators import postings as ops
 from velostream.operators import skills
 from velostream.session import configure, run_folder, unique_name
@@ -58,6 +58,11 @@ def skill_pay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return skills.skill_pay(_postings(spark, tables_dir), _skills(spark, tables_dir))
 
 
+def posting_pay_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stated and expected yearly pay in USD of every job, learned from the jobs that state theirs."""
+    return pay.pay_estimates(_postings(spark, tables_dir), _skills(spark, tables_dir))
+
+
 def postings_full_time_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Postings whose displayed work type is exactly Full-time, and all postings."""
     return ops.full_time_count(_postings(spark, tables_dir))

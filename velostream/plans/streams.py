@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from velostream.operators.fields import field_profile
 from velostream.session import configure, run_folder
 from velostream.sources.messages import decode, read_message_tables, stream_table, table_path
 from velostream.streaming import archive, progress, replay, totals
@@ -78,3 +79,9 @@ def feed_tolerate_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
                     .option("checkpointLocation", run + "/checkpoint").trigger(availableNow=True), spark)
     q.awaitTermination()
     return spark.read.parquet(run + "/out")
+
+
+def message_schema_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field that the message logs hold, with its JSON types and when it was seen."""
+    configure(spark)
+    return field_profile(read_message_tables(spark, [table_path(tables_dir, name) for name in MESSAGE_TABLES]))
