@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from velostream.operators import flow_reports, names, snapshots as snap
 from velostream.sources.messages import MESSAGE_DDL, stream_messages
-from velostream.streaming import archive, flows, levels, totals, windows
+from velostream.streaming import archive, flows, levels, progress, totals, windows
 from velostream.streaming.epochs import latest_epoch
 
 D = dt.datetime
@@ -305,6 +305,15 @@ def test_archive_takes_each_record_once(spark, scratch):
     assert kept == {(r[3], r[4]): (r[0] and bytearray(r[0]), r[1] and bytearray(r[1])) for r in rows}
 
 
+def test_batch_statistics_take_one_job_a_batch(spark, scratch):
+    rows = [_inc("A", "d1", 1, 0, k) for k in range(6)]
+    folder, run = _write_batches(spark, scratch, [rows[:3], rows[3:5], rows[5:]]), f"{scratch}/stats-{uuid.uuid4().hex[:8]}"
+    query = progress.start_batch_stats(stream_messages(spark, folder, 1), run + "/o", run + "/c")
+    query.awaitTermination()
+    assert {tuple(r) for r in progress.batch_stats(spark, run + "/o").collect()} == {(0, 3, 1), (1, 2, 1), (2, 1, 1)}
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(query.runId))) == 3
+
+
 def test_totals_at_a_stop(spark, scratch):
     folder, run = f"{scratch}/inc-{uuid.uuid4().hex[:8]}", f"{scratch}/tot-{uuid.uuid4().hex[:8]}"
     stops = []
