@@ -305,6 +305,12 @@ def test_archive_takes_each_record_once(spark, scratch):
     assert kept == {(r[3], r[4]): (r[0] and bytearray(r[0]), r[1] and bytearray(r[1])) for r in rows}
 
 
+def test_archive_sorts_no_records_where_they_are_read(spark):
+    records = archive.unique_records(_frame(spark, _snapshot_rows()))
+    after, read = records._jdf.queryExecution().executedPlan().toString().split("Exchange")
+    assert "Aggregate" in after and "Aggregate" not in read and "Sort" not in read
+
+
 def test_batch_statistics_take_one_job_a_batch(spark, scratch):
     rows = [_inc("A", "d1", 1, 0, k) for k in range(6)]
     folder, run = _write_batches(spark, scratch, [rows[:3], rows[3:5], rows[5:]]), f"{scratch}/stats-{uuid.uuid4().hex[:8]}"

@@ -13,6 +13,9 @@ from velostream.streaming.run import start
 
 ARCHIVE_DDL = MESSAGE_DDL + ", ymd STRING"
 RECORD_ID = ["topic", "partition", "offset"]
+# Width of a batch's shuffles. Small batches use fewer tasks; up to 200, Spark writes a shuffle without
+# holding or sorting its rows.
+ARCHIVE_PARTITIONS = 200
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -20,6 +23,15 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ARCHIVE_DDL).parquet(path)
 
 
+def unique_records(batch: DataFrame) -> DataFrame:
+    """One of each record's copies, with its arrival day ``ymd``.
+
+    The copies are brought together first. To look for them before would make each reading task sort
+    all that it reads, with keys and values.
+    """
+    return batch.repartition(*RECORD_ID).dropDuplicates(RECORD_ID).withColumn("ymd", ymd(F.col("timestamp")))
+
+
 def archive_batch(batch: DataFrame, path: str) -> None:
     """Add the records that the archive doesn't hold yet, unchanged, by topic and arrival day.
 
@@ -27,10 +39,10 @@ def archive_batch(batch: DataFrame, path: str) -> None:
     batch's own days. So neither a replayed batch nor a new run over the same log adds one twice.
     """
     spark = batch.sparkSession
-    records = batch.dropDuplicates(RECORD_ID).withColumn("ymd", ymd(F.col("timestamp")))
+    records = unique_records(batch)
     # A first write of no rows makes the folder, so that it can be read.
     records.limit(0).write.mode("append").parquet(path)
-    days = [r.ymd for r in records.select("ymd").distinct().collect()]
+    days = [r.ymd for r in batch.select(ymd(F.col("timestamp")).alias("ymd")).distinct().collect()]
     held = read_archive(spark, path).filter(F.col("ymd").isin(days)).select(*RECORD_ID)
     write_partitioned(records.join(held, RECORD_ID, "left_anti"), path, ["topic", "ymd"])
 
@@ -38,7 +50,7 @@ def archive_batch(batch: DataFrame, path: str) -> None:
 def start_archive(messages: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Archive a stream of messages; it ends when it has caught up, or runs until stopped."""
     writer = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(lambda batch, _: archive_batch(batch, path))
-    return start(writer.trigger(availableNow=True) if available_now else writer, messages.sparkSession)
+    return start(writer.trigger(availableNow=True) if available_now else writer, messages.sparkSession, ARCHIVE_PARTITIONS)
 
 
 def archived_days(archive: DataFrame) -> DataFrame:
