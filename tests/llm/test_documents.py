@@ -137,6 +137,17 @@ def test_all_copies_join_an_original_that_only_links_them(spark):
     assert {r.component_id for r in groups} == {0} and len(groups) == 401
 
 
+def test_keys_of_all_texts_are_moved_bare(spark, monkeypatch):
+    # There are some eighty keys a text: what goes with each of them is moved as often.
+    plans = []
+    monkeypatch.setattr(jaccard, "written", lambda frame, job: plans.append(
+        frame._jdf.queryExecution().optimizedPlan().toString()) or written(frame, job))
+    edited = [" ".join(f"e{copy}" if k == 50 + copy else w for k, w in enumerate(WORDS)) for copy in range(12)]
+    assert {r.component_id for r in jaccard.similar_documents(documents(spark, edited)).collect()} == {0}
+    below = [line for plan in plans for line in re.findall(r"Generate explode\(keys.*\n(.*)", plan)]
+    assert below and not any("minima" in line for line in below)
+
+
 def test_repeated_windows_by_brute_force():
     random = np.random.default_rng(5)
     for _ in range(200):

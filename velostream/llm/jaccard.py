@@ -257,11 +257,14 @@ def _between(pairs: DataFrame, joined: DataFrame) -> DataFrame:
 def _joined_by_open_keys(texts: DataFrame, linkable: DataFrame, grouped: DataFrame, open_keys: DataFrame) -> DataFrame:
     """The groups that links between rows of the open keys join, as id and component."""
     the_set = ["n_shingles", "total", "parity"]
-    rows = (linkable.join(grouped, the_set).filter("doc_id = id")
-            .select(F.explode("keys").alias("key"), "id", "component_id", "n_shingles", "minima").join(open_keys, "key"))
+    of_sets = linkable.join(grouped, the_set).filter("doc_id = id")
+    # A text has many keys, few of them open: the keys are moved once and bare, and what is compared joins those left.
+    rows = written(of_sets.select(F.explode("keys").alias("key"), "total", "component_id").join(open_keys, "key").distinct(), "open-rows")
     apart = written(rows.groupBy("key").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"))
                     .filter("low <> high").select("key"), "open-keys")
-    met = in_block_pairs(written(rows.join(apart, "key"), "open-rows"), "key", F.lit(1), BLOCK_ROWS)
+    compared = of_sets.select(*the_set, "component_id", "id", "minima").distinct().drop("parity")
+    met = in_block_pairs(written(rows.join(apart, "key").join(compared, ["total", "component_id"]).drop("total"), "compared-rows"),
+                         "key", F.lit(1), BLOCK_ROWS)
     likely = met.groupBy("key", "low", "high").applyInArrow(_likely_links, "a long, b long")
     gathered = written(connected_components(likely), "gathered-groups").withColumnsRenamed({"id": "component_id", "component": "gathering"})
 
